@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from failscope.functions.signature import signature
 from failscope.functions.text import is_failing, message_value
+from failscope.operators.partitioning import spread
 
 DEFAULT_MESSAGES = ("failure_message_1", "failure_message_2")
 
@@ -55,6 +56,35 @@ def first_per_signature(arr: Column) -> Column:
     )
 
 
+def row_signatures(
+    df: DataFrame,
+    keep: Sequence[str],
+    messages: Sequence[str] = DEFAULT_MESSAGES,
+    status: str = "execution_result",
+) -> DataFrame:
+    """Failing rows with ``_all``: their messages as an array of
+    (message_position, message_raw, signature), plus 0/1 status flags.
+
+    Signatures are computed once per message in this projection. Consumers
+    de-duplicate with ``distinct_messages()`` inside the expression that uses
+    the array (a generator or aggregate input), which keeps the masking out
+    of any per-element re-evaluation.
+    """
+    keys = [c for c in ("execution_id",) if c in df.columns]
+    return spread(failing(df, status), *keys).select(
+        *keep,
+        (F.col(status) == "FAILED").cast("int").alias("is_failed"),
+        (F.col(status) == "UNSTABLE").cast("int").alias("is_unstable"),
+        message_structs(messages, with_signature=True).alias("_all"),
+    )
+
+
+def distinct_messages() -> Column:
+    """Per row of ``row_signatures``: one message per distinct signature, the first
+    message column showing it winning."""
+    return first_per_signature(F.col("_all"))
+
+
 def signature_events(
     df: DataFrame,
     keep: Sequence[str] | None = None,
@@ -65,20 +95,23 @@ def signature_events(
 
     Columns: the ``keep`` columns (all non-message columns by default),
     ``signature``, ``message_position``, ``message_raw``, ``is_failed`` and
-    ``is_unstable``. Signatures are computed once per message; the per-row
-    de-duplication runs over the materialised array.
+    ``is_unstable``.
     """
     if keep is None:
         keep = [c for c in df.columns if c not in messages]
-    rows = failing(df, status).select(
-        *keep,
-        (F.col(status) == "FAILED").cast("int").alias("is_failed"),
-        (F.col(status) == "UNSTABLE").cast("int").alias("is_unstable"),
-        message_structs(messages, with_signature=True).alias("_messages"),
-    )
-    return rows.select(
-        *keep,
-        F.inline(first_per_signature(F.col("_messages"))),
-        "is_failed",
-        "is_unstable",
+    rows = row_signatures(df, keep, messages, status)
+    return rows.select(*keep, F.inline(distinct_messages()), "is_failed", "is_unstable")
+
+
+def signature_pairs() -> Column:
+    """Per row of ``row_signatures``: every pair (a < b) of its distinct signatures."""
+    sigs = F.array_sort(F.transform(distinct_messages(), lambda m: m["signature"]))
+    return F.flatten(
+        F.transform(
+            sigs,
+            lambda x, i: F.transform(
+                F.slice(sigs, i + 2, F.size(sigs)),
+                lambda y: F.struct(x.alias("signature_a"), y.alias("signature_b")),
+            ),
+        )
     )

@@ -26,13 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failscope.functions.text import is_failing
-from failscope.operators.partitioning import spread
-from failscope.operators.messages import (
-    DEFAULT_MESSAGES,
-    failing,
-    first_per_signature,
-    message_structs,
-)
+from failscope.operators.messages import DEFAULT_MESSAGES, distinct_messages, row_signatures
 
 SLOT_FIELDS = ("message", "events", "failed_tests", "unstable_tests")
 OTHER_COLUMNS = ("other_events", "other_failed_tests", "other_unstable_tests")
@@ -146,21 +140,16 @@ def report_counts(
     per-signature and per-group figures.
     """
     carry = list(dict.fromkeys([*keys, *order, status]))
-    rows = spread(_non_null(failing(executions, status), keys), *order).select(
-        *carry,
-        (F.col(status) == "FAILED").cast("long").alias("is_failed"),
-        (F.col(status) == "UNSTABLE").cast("long").alias("is_unstable"),
-        message_structs(messages, with_signature=True).alias("_all"),
-    )
-    rows = rows.select(*carry, "is_failed", "is_unstable", first_per_signature(F.col("_all")).alias("_messages"))
+    rows = row_signatures(_non_null(executions, keys), carry, messages, status)
+    distinct = distinct_messages()
     marker = F.struct(
         F.lit(None).cast("int").alias("message_position"),
         F.lit(None).cast("string").alias("message_raw"),
         F.lit(None).cast("string").alias("signature"),
-        F.size("_messages").cast("long").alias("weight"),
+        F.size(distinct).cast("long").alias("weight"),
     )
     with_weight = F.transform(
-        "_messages",
+        distinct,
         lambda m: F.struct(
             m["message_position"].cast("int").alias("message_position"),
             m["message_raw"].alias("message_raw"),
@@ -169,7 +158,10 @@ def report_counts(
         ),
     )
     ev = rows.select(
-        *carry, "is_failed", "is_unstable", F.inline(F.concat(F.array(marker), with_weight))
+        *carry,
+        F.col("is_failed").cast("long").alias("is_failed"),
+        F.col("is_unstable").cast("long").alias("is_unstable"),
+        F.inline(F.concat(F.array(marker), with_weight)),
     )
     rank_key = F.struct(F.col("message_position"), *[F.col(c) for c in order])
     return ev.groupBy(*keys, "signature").agg(

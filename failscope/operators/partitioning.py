@@ -12,8 +12,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     unsplittable files would otherwise run it in a handful of tasks. When the
     input already has at least as many partitions as the cluster has cores,
     nothing changes and no shuffle is added. The keys make the placement
-    deterministic, so a retried task sees the same rows.
+    deterministic, so a retried task sees the same rows. Streams are left
+    alone: their partitioning is set by the source and the state store.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -116,21 +116,22 @@ def write_daily_reports(
 ) -> list:
     """Write the per-day reports under ``out``, one ``report_date=`` partition per day.
 
-    Without ``days``, only the days not yet written are computed, so a stopped
+    Without ``days``, only the days not yet done are computed, so a stopped
     run resumes where it left off. Passing ``days`` redoes exactly those days:
     dynamic partition overwrite replaces their partitions and no other. Days
     are committed ``days_per_job`` at a time, so a stop loses at most the
-    chunk in flight. Returns the days written.
+    chunk in flight; after each chunk commits, its days are logged under
+    ``out/_done`` (a day without failures has no partition but is done too).
+    Returns the days written.
     """
     src = executions(spark, data_dir).withColumn("report_date", F.to_date("ingested_at"))
+    done_log = f"{out.rstrip('/')}/_done"
     if days is None:
-        done = {
-            name.split("=", 1)[1]
-            for name in snapshots.list_names(spark, out)
-            if name.startswith("report_date=")
-        }
         all_days = src.select("report_date").distinct()
-        todo = all_days.filter(~F.col("report_date").cast("string").isin(*sorted(done)))
+        todo = all_days
+        if snapshots.list_names(spark, done_log):
+            done = spark.read.parquet(done_log).select("report_date")
+            todo = all_days.join(done, "report_date", "left_anti")
     else:
         todo = spark.createDataFrame([(d,) for d in days], "report_date date")
     todo_days = sorted(r[0] for r in todo.collect())
@@ -147,4 +148,6 @@ def write_daily_reports(
             .partitionBy("report_date")
             .parquet(out)
         )
+        marks = spark.createDataFrame([(d,) for d in chunk], "report_date date")
+        marks.write.mode("append").parquet(done_log)
     return todo_days

@@ -124,3 +124,62 @@ def report(rows, n=5, keys=("test_suite",), order=("ingested_at", "execution_id"
     else:
         out.sort(key=lambda r: r[:nk])
     return out
+
+
+EXPORT = [
+    ("test_suite", "TEST_SUITE"),
+    ("test_name", "TEST NAME"),
+    ("execution_result", "EXECUTION RESULT"),
+    ("failure_message_1", "FAILURE MESSAGE 1"),
+    ("failure_message_2", "FAILURE MESSAGE 2"),
+    ("duration_ms", "DURATION (ms)"),
+    ("agent_host", "AGENT"),
+]
+
+
+def parse_body(body):
+    """(header or None, records) of a CSV text, with Python's csv module."""
+    import csv
+    import io
+
+    recs = [r for r in csv.reader(io.StringIO(body or "", newline="")) if r != []]
+    if not recs:
+        return None, []
+    return recs[0], recs[1:]
+
+
+def validate_file(body):
+    header, recs = parse_body(body)
+    checked = ["TEST_SUITE", "EXECUTION RESULT", "FAILURE MESSAGE 1", "FAILURE MESSAGE 2"]
+    if header is None:
+        return "empty_file", checked, 0, 0, 0
+    missing = [c for c in checked if c not in header]
+    if "TEST_SUITE" not in header or "EXECUTION RESULT" not in header:
+        return "missing_required", missing, 0, 0, 0
+    kept = [r for r in recs if len(r) <= len(header)]
+    at = header.index("EXECUTION RESULT")
+    fails = [r for r in kept if len(r) > at and r[at] in ("FAILED", "UNSTABLE")]
+    counts = (len(kept), len(recs) - len(kept), len(fails))
+    if "FAILURE MESSAGE 1" not in header and "FAILURE MESSAGE 2" not in header:
+        return ("no_message_columns", missing, *counts)
+    if not recs:
+        return ("header_only", missing, *counts)
+    if not fails:
+        return ("no_failures", missing, *counts)
+    return ("ok", missing, *counts)
+
+
+def ingest_file(file_id, body):
+    header, recs = parse_body(body)
+    if header is None or "TEST_SUITE" not in header or "EXECUTION RESULT" not in header:
+        return []
+    out = []
+    for no, r in enumerate(recs, start=1):
+        if len(r) > len(header):
+            continue
+        row = {"file_id": file_id, "record_no": no}
+        for col, name in EXPORT:
+            v = r[header.index(name)] if name in header and header.index(name) < len(r) else None
+            row[col] = clean(v)
+        out.append(row)
+    return out

@@ -72,3 +72,14 @@ def message_value(c: Column | str) -> Column:
 def is_failing(status: Column | str) -> Column:
     """True exactly for the statuses the report keeps (``FAILED``, ``UNSTABLE``)."""
     return F.coalesce(_col(status).isin(*FAILING_STATUSES), F.lit(False))
+
+
+def sql_null_words() -> str:
+    """The missing-value words as an SQL list literal."""
+    return ", ".join("'" + w.replace("'", "''") + "'" for w in NULL_TOKENS)
+
+
+# A character that is not whitespace, as an RE2 class (for SQL engines whose
+# shorthand classes are ASCII-only): Unicode separators, the ASCII controls
+# \t..\r, U+0085 and U+001C..U+001F are whitespace.
+SQL_VISIBLE_CHAR = r"[^\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from failscope.functions.text import is_failing
+from failscope.functions.text import is_failing, sql_null_words
 from failscope.operators.report import suite_report
 from failscope.plans.signatures import events
 from failscope.sources.tables import executions, raw_executions, read_table
@@ -20,6 +20,56 @@ from failscope.sources.tables import executions, raw_executions, read_table
 SUITE = "test_suite"
 
 
+_NULLS = sql_null_words()
+
+
+def _clean_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_NULLS}) THEN NULL ELSE {c} END"
+
+
+# Reference SQL: failing share per agent pool and suite.
+AGENT_POOL_FAILURE_RATES_SQL = f"""
+SELECT r.agent_pool, e.test_suite, count(*)::BIGINT AS executions,
+       count(*) FILTER (WHERE e.execution_result IN ('FAILED', 'UNSTABLE'))::BIGINT AS failing,
+       (count(*) FILTER (WHERE e.execution_result IN ('FAILED', 'UNSTABLE')))::DOUBLE / count(*) AS failing_share
+FROM (SELECT run_id, {_clean_sql("test_suite")} AS test_suite, execution_result FROM test_executions) e
+JOIN test_runs r USING (run_id)
+WHERE e.test_suite IS NOT NULL GROUP BY 1, 2
+"""
+
+# Reference SQL: traffic of each catalog suite.
+SUITE_CATALOG_COVERAGE_SQL = """
+SELECT s.suite_name, count(e.test_suite)::BIGINT AS row_count,
+       count(e.test_suite) FILTER (WHERE e.execution_result IN ('FAILED', 'UNSTABLE'))::BIGINT AS failing_rows,
+       max(e.started_at) AS last_started_at, s.active,
+       (NOT s.active AND count(e.test_suite) > 0) AS inactive_but_running
+FROM suites s LEFT JOIN test_executions e ON e.test_suite = s.suite_name
+GROUP BY s.suite_name, s.active
+"""
+
+# Reference SQL: suite names the catalog does not know.
+ORPHAN_SUITES_SQL = f"""
+SELECT test_suite, count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE execution_result IN ('FAILED', 'UNSTABLE'))::BIGINT AS failing_rows,
+       min(started_at) AS first_seen
+FROM (SELECT {_clean_sql("test_suite")} AS test_suite, execution_result, started_at FROM test_executions) e
+WHERE test_suite IS NOT NULL AND test_suite NOT IN (SELECT suite_name FROM suites)
+GROUP BY 1
+"""
+
+# Reference SQL: references that lead nowhere.
+DANGLING_REFERENCES_SQL = """
+SELECT 'execution_run_null' AS check_name, count(*)::BIGINT AS row_count
+FROM test_executions WHERE run_id IS NULL
+UNION ALL
+SELECT 'execution_run_missing', count(*)::BIGINT FROM test_executions
+WHERE run_id IS NOT NULL AND run_id NOT IN (SELECT run_id FROM test_runs)
+UNION ALL
+SELECT 'label_execution_missing', count(*)::BIGINT FROM triage_labels
+WHERE execution_id NOT IN (SELECT execution_id FROM test_executions WHERE execution_id IS NOT NULL)
+"""
+
+
 def _suites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "suites")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failscope.functions.signature import signature
-from failscope.functions.text import is_failing, message_value
+from failscope.functions.text import SQL_VISIBLE_CHAR, is_failing, message_value, sql_null_words
 from failscope.operators import report as rpt
 from failscope.operators.messages import DEFAULT_MESSAGES, failing, message_rows, signature_events
 from failscope.sources.tables import EXECUTION_COLUMNS, executions, raw_executions
@@ -21,6 +21,66 @@ from failscope.sources.tables import EXECUTION_COLUMNS, executions, raw_executio
 SUITE = "test_suite"
 EXAMPLE_ORDER = ("ingested_at", "execution_id")
 
+_NULLS = sql_null_words()
+
+
+def _clean_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_NULLS}) THEN NULL ELSE {c} END"
+
+
+def _message_sql(c: str) -> str:
+    return f"CASE WHEN regexp_matches({_clean_sql(c)}, '{SQL_VISIBLE_CHAR}') THEN {c} END"
+
+
+# Reference SQL: the report job's counters.
+RUN_COUNTS_SQL = f"""
+SELECT count(*)::BIGINT AS input_rows,
+       count(*) FILTER (WHERE execution_result IN ('FAILED', 'UNSTABLE'))::BIGINT AS failing_rows,
+       (count({_message_sql("failure_message_1")}) FILTER (WHERE execution_result IN ('FAILED', 'UNSTABLE'))
+        + count({_message_sql("failure_message_2")}) FILTER (WHERE execution_result IN ('FAILED', 'UNSTABLE'))
+       )::BIGINT AS messages
+FROM test_executions
+"""
+
+# Reference SQL: executions with missing-value words nulled in the role columns.
+CLEANED_EXECUTIONS_SQL = f"""
+SELECT execution_id, run_id, {_clean_sql("test_suite")} AS test_suite, test_name,
+       {_clean_sql("execution_result")} AS execution_result,
+       {_clean_sql("failure_message_1")} AS failure_message_1,
+       {_clean_sql("failure_message_2")} AS failure_message_2,
+       attempt, agent_host, started_at, duration_ms, ingested_at
+FROM test_executions
+"""
+
+# Reference SQL: executions that failed or were unstable, unchanged.
+FAILING_EXECUTIONS_SQL = """
+SELECT execution_id, run_id, test_suite, test_name, execution_result, failure_message_1,
+       failure_message_2, attempt, agent_host, started_at, duration_ms, ingested_at
+FROM test_executions WHERE execution_result IN ('FAILED', 'UNSTABLE')
+"""
+
+# Reference SQL: one row per visible message of a failing execution.
+MESSAGE_ROWS_SQL = f"""
+SELECT execution_id, ingested_at, {_clean_sql("test_suite")} AS test_suite, execution_result,
+       pos::INTEGER AS message_position, raw AS message_raw
+FROM (
+  SELECT *, 1 AS pos, {_message_sql("failure_message_1")} AS raw FROM test_executions
+  UNION ALL
+  SELECT *, 2 AS pos, {_message_sql("failure_message_2")} AS raw FROM test_executions
+) t
+WHERE execution_result IN ('FAILED', 'UNSTABLE') AND raw IS NOT NULL
+"""
+
+# Reference SQL: failing rows per suite and status.
+STATUS_TOTALS_SQL = f"""
+SELECT test_suite,
+       count(*) FILTER (WHERE execution_result = 'FAILED')::BIGINT AS failed_tests_total,
+       count(*) FILTER (WHERE execution_result = 'UNSTABLE')::BIGINT AS unstable_tests_total
+FROM (SELECT {_clean_sql("test_suite")} AS test_suite, execution_result FROM test_executions) t
+WHERE execution_result IN ('FAILED', 'UNSTABLE') AND test_suite IS NOT NULL
+GROUP BY test_suite
+"""
+
 
 def suite_error_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Per suite, the N most frequent failure signatures with FAILED/UNSTABLE split

@@ -10,6 +10,13 @@ from failscope.functions.text import is_failing, message_value
 from failscope.plans.merge import executions_upsert
 from failscope.sources.tables import null_tokens, read_table
 
+# Reference SQL: executions whose labels disagree, with the standing label.
+LABEL_CONFLICTS_SQL = """
+SELECT execution_id, count(*)::BIGINT AS labels, list_sort(list(DISTINCT category)) AS categories,
+       arg_max(category, (labeled_at, label_id)) AS current_category
+FROM triage_labels GROUP BY execution_id HAVING count(DISTINCT category) >= 2
+"""
+
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "triage_labels")

@@ -19,6 +19,25 @@ from failscope.sources.tables import EXECUTION_COLUMNS, executions, null_tokens,
 
 SUITE = "test_suite"
 
+# Reference SQL: the latest delivery of each execution.
+LATEST_DELIVERIES_SQL = """
+SELECT execution_id, run_id, test_suite, test_name, execution_result, failure_message_1,
+       failure_message_2, attempt, agent_host, started_at, duration_ms, ingested_at
+FROM test_executions
+QUALIFY row_number() OVER (PARTITION BY execution_id ORDER BY ingested_at DESC) = 1
+"""
+
+# Reference SQL: executions delivered more than once and whether they disagree.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT execution_id, count(*)::BIGINT AS deliveries,
+       count(DISTINCT (run_id, test_suite, test_name, execution_result, failure_message_1,
+                       failure_message_2, attempt, agent_host, started_at, duration_ms))::BIGINT AS versions,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       (count(DISTINCT execution_result) + max(CASE WHEN execution_result IS NULL THEN 1 ELSE 0 END)) > 1
+         AS status_changed
+FROM test_executions GROUP BY execution_id HAVING count(*) >= 2
+"""
+
 
 def latest_deliveries(df: DataFrame, key: str = "execution_id", version: str = "ingested_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``, columns unchanged.

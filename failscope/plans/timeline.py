@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from failscope.functions.text import is_failing
+from failscope.functions.text import is_failing, sql_null_words
 from failscope.operators.report import suite_report
 from failscope.plans.signatures import events
 from failscope.sources import snapshots
@@ -15,6 +15,52 @@ from failscope.sources.tables import executions, raw_executions
 SUITE = "test_suite"
 
 
+_NULLS = sql_null_words()
+
+
+def _clean_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_NULLS}) THEN NULL ELSE {c} END"
+
+
+_SUITE_ROWS = f"""(SELECT {_clean_sql("test_suite")} AS test_suite, execution_result, started_at, agent_host
+  FROM test_executions)"""
+
+# Reference SQL: hourly executions and failures per suite.
+HOURLY_FAILURE_COUNTS_SQL = f"""
+SELECT date_trunc('hour', started_at) AS window_start, test_suite, count(*)::BIGINT AS executions,
+       count(*) FILTER (WHERE execution_result IN ('FAILED', 'UNSTABLE'))::BIGINT AS failing
+FROM {_SUITE_ROWS} t WHERE test_suite IS NOT NULL GROUP BY 1, 2
+"""
+
+# Reference SQL: one-hour windows sliding every fifteen minutes.
+SLIDING_FAILURE_RATE_SQL = f"""
+SELECT window_start, test_suite, count(*)::BIGINT AS executions,
+       count(*) FILTER (WHERE execution_result IN ('FAILED', 'UNSTABLE'))::BIGINT AS failing,
+       (count(*) FILTER (WHERE execution_result IN ('FAILED', 'UNSTABLE')))::DOUBLE / count(*) AS failing_share
+FROM (SELECT time_bucket(INTERVAL 15 MINUTE, started_at) - k * INTERVAL 15 MINUTE AS window_start, *
+      FROM {_SUITE_ROWS} t, range(4) r(k) WHERE test_suite IS NOT NULL) w
+GROUP BY 1, 2
+"""
+
+# Reference SQL: bursts of failures per build agent.
+FAILURE_BURSTS_SQL = f"""
+WITH f AS (
+  SELECT agent_host, started_at, test_suite,
+         CASE WHEN lag(started_at) OVER (PARTITION BY agent_host ORDER BY started_at) IS NULL
+                OR started_at - lag(started_at) OVER (PARTITION BY agent_host ORDER BY started_at)
+                   > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS new
+  FROM {_SUITE_ROWS} t WHERE execution_result IN ('FAILED', 'UNSTABLE')
+), b AS (
+  SELECT *, sum(new) OVER (PARTITION BY agent_host ORDER BY started_at
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM f
+)
+SELECT agent_host, min(started_at) AS session_start, max(started_at) AS session_end,
+       count(*)::BIGINT AS failing_rows, count(DISTINCT test_suite)::BIGINT AS suites
+FROM b GROUP BY agent_host, burst HAVING count(*) >= 5
+"""
+
+
 def _suite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return executions(spark, data_dir).filter(F.col(SUITE).isNotNull())
 

@@ -38,7 +38,7 @@ from failscope.operators.messages import signature_events
 from failscope.operators.report import pivot_report, report_columns, report_counts
 from failscope.session import work_folder
 from failscope.sources import snapshots
-from failscope.sources.tables import EXECUTION_COLUMNS, null_tokens, table_path
+from failscope.sources.tables import EXECUTION_COLUMNS, null_tokens
 
 SUITE = "test_suite"
 
@@ -46,9 +46,14 @@ SUITE = "test_suite"
 def execution_stream(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The executions table of a data set as a file stream (new files become new rows)."""
-    schema = spark.read.parquet(table_path(data_dir, "test_executions")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "test_executions*.parquet")
+    """The executions table of a data set as a file stream (new files become new rows).
+
+    Files named ``test_executions*.parquet`` in ``data_dir`` are read in
+    arrival order, ``max_files_per_trigger`` at a time.
+    """
+    pattern = "test_executions*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)

@@ -37,7 +37,7 @@ def read_csv_files(spark: SparkSession, paths) -> DataFrame:
     Each file is read whole, so quoted line breaks never straddle a split;
     ``file_id`` is a stable hash of the path.
     """
-    raw = spark.read.option("wholetext", True).text(paths).select(
+    raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
     )
     return raw.select(F.xxhash64("file_name").alias("file_id"), "file_name", "body")

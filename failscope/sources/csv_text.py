@@ -159,16 +159,23 @@ def record_rows(parsed: DataFrame, keep: list[str], when: Column | None = None)
     )
 
 
-def bind_export_columns(recs: DataFrame, keep: list[str]) -> DataFrame:
-    """Kept records (no more fields than the header) bound to the report's columns.
-
-    A column absent from the header, or a trailing field the record lacks, is
-    null; empty fields and missing-value words are null; text is not stripped.
-    """
+def bind_columns(recs: DataFrame, keep: list[str], columns) -> DataFrame:
+    """Kept records bound to named header columns: ``columns`` is a sequence of
+    (output name, header name). Absent columns and missing trailing fields are
+    null; empty fields and missing-value words are null; text is not stripped."""
     kept = recs.filter(F.col("field_count") <= F.col("header_fields"))
     cols = []
-    for out, name in EXPORT_COLUMNS:
+    for out, name in columns:
         at = F.array_position("header", F.lit(name)).cast("int")
         value = F.when(at > 0, F.try_element_at("fields", at))
         cols.append(null_if_token(value).alias(out))
     return kept.select(*keep, "record_no", *cols)
+
+
+def bind_export_columns(recs: DataFrame, keep: list[str]) -> DataFrame:
+    """Kept records (no more fields than the header) bound to the report's columns.
+
+    A column absent from the header, or a trailing field the record lacks, is
+    null; empty fields and missing-value words are null; text is not stripped.
+    """
+    return bind_columns(recs, keep, EXPORT_COLUMNS)

@@ -7,7 +7,7 @@ Both are Spark ML pipelines: features are built with DataFrame expressions and
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -30,9 +30,13 @@ from failscope.sources.tables import executions
 SUITE = "test_suite"
 
 
-def category_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def category_pipeline(num_features: int = 1 << 16) -> Pipeline:
     """Text classifier: words and word pairs of the signature and of the raw
-    message, TF-IDF weighted, into a multinomial logistic regression."""
+    message, TF-IDF weighted, into a multinomial naive Bayes model.
+
+    Naive Bayes trains in one aggregation pass; on held-out labels it was as
+    accurate as a logistic regression that needs one Spark job per iteration.
+    """
     stages = [
         StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
         SQLTransformer(
@@ -44,7 +48,7 @@ def category_pipeline(num_features: int = 1 << 18) -> Pipeline:
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-        LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0, family="multinomial"),
+        NaiveBayes(smoothing=0.5, modelType="multinomial"),
     ]
     return Pipeline(stages=stages)
 

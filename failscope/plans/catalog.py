@@ -302,5 +302,5 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_suite_error_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The suite error report ranked separately for each (branch, suite)."""
     runs = _runs(spark, data_dir).select("run_id", "branch")
-    ex = executions(spark, data_dir).join(runs, "run_id")
+    ex = executions(spark, data_dir, failing_only=True).join(runs, "run_id")
     return suite_report(ex, keys=("branch", SUITE), n=n, order=("ingested_at", "execution_id"))

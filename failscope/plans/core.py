@@ -85,7 +85,8 @@ GROUP BY test_suite
 def suite_error_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Per suite, the N most frequent failure signatures with FAILED/UNSTABLE split
     and the remainder, one wide row per suite, in report order."""
-    return rpt.suite_report(executions(spark, data_dir), keys=(SUITE,), n=n, order=EXAMPLE_ORDER)
+    df = executions(spark, data_dir, failing_only=True)
+    return rpt.suite_report(df, keys=(SUITE,), n=n, order=EXAMPLE_ORDER)
 
 
 def suite_error_report_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def failing_executions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_row_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per non-blank message of a failing execution, with its column position."""
-    df = failing(executions(spark, data_dir))
+    df = failing(executions(spark, data_dir, failing_only=True))
     return message_rows(df, keep=["execution_id", "ingested_at", SUITE, "execution_result"]).select(
         "execution_id",
         "ingested_at",
@@ -145,7 +146,8 @@ def message_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_test_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per failing execution row and distinct signature of its messages."""
     ev = signature_events(
-        executions(spark, data_dir), keep=["execution_id", "ingested_at", SUITE, "execution_result"]
+        executions(spark, data_dir, failing_only=True),
+        keep=["execution_id", "ingested_at", SUITE, "execution_result"],
     )
     return ev.select(
         "execution_id",
@@ -161,14 +163,14 @@ def per_test_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = executions(spark, data_dir)
+    df = executions(spark, data_dir, failing_only=True)
     ev = signature_events(df, keep=[SUITE, "execution_result", *EXAMPLE_ORDER])
     return rpt.signature_counts(ev, (SUITE,), EXAMPLE_ORDER)
 
 
 def status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing rows per suite by status, whether or not they carry a message."""
-    return rpt.status_totals(executions(spark, data_dir), (SUITE,))
+    return rpt.status_totals(executions(spark, data_dir, failing_only=True), (SUITE,))
 
 
 def signature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +196,7 @@ def top_signatures(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def other_bucket(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The report's remainder columns per suite, with its mixed-unit subtraction."""
-    counts = rpt.report_counts(executions(spark, data_dir), (SUITE,), EXAMPLE_ORDER)
+    counts = rpt.report_counts(executions(spark, data_dir, failing_only=True), (SUITE,), EXAMPLE_ORDER)
     return rpt.pivot_report(counts, (SUITE,), n).select(SUITE, *rpt.OTHER_COLUMNS)
 
 

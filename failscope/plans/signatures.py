@@ -22,7 +22,7 @@ EXAMPLE_KEY = ("message_position", "ingested_at", "execution_id")
 
 def events(spark: SparkSession, data_dir: str, drop_null_suites: bool = True) -> DataFrame:
     """Signature events of the data set's executions, carrying every row column."""
-    ev = signature_events(executions(spark, data_dir))
+    ev = signature_events(executions(spark, data_dir, failing_only=True))
     return ev.filter(F.col(SUITE).isNotNull()) if drop_null_suites else ev
 
 
@@ -153,7 +153,7 @@ def signature_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs are formed inside each row's own small signature array, never by
     joining rows with each other. Null suites count as rows but not as suites.
     """
-    rows = row_signatures(executions(spark, data_dir), keep=[SUITE])
+    rows = row_signatures(executions(spark, data_dir, failing_only=True), keep=[SUITE])
     pairs = rows.select(SUITE, F.inline(signature_pairs()))
     per_suite = pairs.groupBy("signature_a", "signature_b", SUITE).agg(F.count(F.lit(1)).alias("rows"))
     return per_suite.groupBy("signature_a", "signature_b").agg(

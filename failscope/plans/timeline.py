@@ -93,7 +93,7 @@ def failure_bursts_by_host(
     most ``gap_minutes`` after the previous one. A new burst starts wherever
     the gap is larger; a running sum of those starts numbers the bursts.
     """
-    df = executions(spark, data_dir).filter(is_failing("execution_result"))
+    df = executions(spark, data_dir, failing_only=True)
     w = Window.partitionBy("agent_host").orderBy("started_at")
     gap = F.timestamp_diff("MICROSECOND", F.lag("started_at").over(w), F.col("started_at"))
     starts = df.select(
@@ -148,7 +148,7 @@ def signature_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_suite_reports(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The suite error report computed separately for each landing day."""
-    df = executions(spark, data_dir).withColumn("report_date", F.to_date("ingested_at"))
+    df = executions(spark, data_dir, failing_only=True).withColumn("report_date", F.to_date("ingested_at"))
     return suite_report(df, keys=("report_date", SUITE), n=n, order=("ingested_at", "execution_id"))
 
 

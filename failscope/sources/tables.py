@@ -12,7 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from failscope.functions.text import null_if_token
+from pyspark.sql import functions as F
+
+from failscope.functions.text import FAILING_STATUSES, null_if_token
 
 # Role columns of test_executions whose missing-value words count as null.
 EXECUTION_ROLE_COLUMNS = ("test_suite", "execution_result", "failure_message_1", "failure_message_2")
@@ -54,6 +56,14 @@ def raw_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "test_executions")
 
 
-def executions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """test_executions with missing-value words turned to null in the role columns."""
-    return null_tokens(raw_executions(spark, data_dir))
+def executions(spark: SparkSession, data_dir: str, failing_only: bool = False) -> DataFrame:
+    """test_executions with missing-value words turned to null in the role columns.
+
+    With ``failing_only`` only rows whose status is exactly FAILED or
+    UNSTABLE are read. Those words are not missing-value words, so the filter
+    is applied to the raw column, where the Parquet reader can push it down.
+    """
+    raw = raw_executions(spark, data_dir)
+    if failing_only:
+        raw = raw.filter(F.col("execution_result").isin(*FAILING_STATUSES))
+    return null_tokens(raw)

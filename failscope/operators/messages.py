@@ -61,6 +61,7 @@ def row_signatures(
     keep: Sequence[str],
     messages: Sequence[str] = DEFAULT_MESSAGES,
     status: str = "execution_result",
+    spread_input: bool = True,
 ) -> DataFrame:
     """Failing rows with ``_all``: their messages as an array of
     (message_position, message_raw, signature), plus 0/1 status flags.
@@ -68,10 +69,14 @@ def row_signatures(
     Signatures are computed once per message in this projection. Consumers
     de-duplicate with ``distinct_messages()`` inside the expression that uses
     the array (a generator or aggregate input), which keeps the masking out
-    of any per-element re-evaluation.
+    of any per-element re-evaluation. Pass ``spread_input=False`` when ``df``
+    comes out of a shuffle and is spread over the cluster already.
     """
     keys = [c for c in ("execution_id",) if c in df.columns]
-    return spread(failing(df, status), *keys).select(
+    rows = failing(df, status)
+    if spread_input:
+        rows = spread(rows, *keys)
+    return rows.select(
         *keep,
         (F.col(status) == "FAILED").cast("int").alias("is_failed"),
         (F.col(status) == "UNSTABLE").cast("int").alias("is_unstable"),

@@ -128,6 +128,7 @@ def report_counts(
     order: Sequence[str] = ("ingested_at", "execution_id"),
     messages: Sequence[str] = DEFAULT_MESSAGES,
     status: str = "execution_result",
+    spread_input: bool = True,
 ) -> DataFrame:
     """Signature counts plus one totals row per group, from a single aggregation.
 
@@ -140,7 +141,7 @@ def report_counts(
     per-signature and per-group figures.
     """
     carry = list(dict.fromkeys([*keys, *order, status]))
-    rows = row_signatures(_non_null(executions, keys), carry, messages, status)
+    rows = row_signatures(_non_null(executions, keys), carry, messages, status, spread_input)
     distinct = distinct_messages()
     marker = F.struct(
         F.lit(None).cast("int").alias("message_position"),
@@ -220,6 +221,7 @@ def suite_report(
     messages: Sequence[str] = DEFAULT_MESSAGES,
     status: str = "execution_result",
     ordered: bool = True,
+    spread_input: bool = True,
 ) -> DataFrame:
     """The whole report over executions whose role cells are already cleaned.
 
@@ -230,7 +232,7 @@ def suite_report(
     """
     if n < 0:
         raise ValueError("n must be at least 0")
-    counts = report_counts(executions, keys, order, messages, status)
+    counts = report_counts(executions, keys, order, messages, status, spread_input)
     report = pivot_report(counts, keys, n)
     return order_report(report, keys, n) if ordered else report
 

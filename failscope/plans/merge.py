@@ -72,9 +72,13 @@ def upsert_executions(spark: SparkSession, target: str, batch: DataFrame) -> int
 
 
 def suite_error_report_curated(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The suite error report over the latest delivery of each execution."""
-    current = null_tokens(executions_upsert(spark, data_dir))
-    return suite_report(current, keys=(SUITE,), n=n, order=("execution_id",))
+    """The suite error report over the latest delivery of each execution.
+
+    Only the columns the report reads travel through the merge's shuffle.
+    """
+    cols = ["execution_id", "ingested_at", SUITE, "execution_result", "failure_message_1", "failure_message_2"]
+    current = null_tokens(latest_deliveries(raw_executions(spark, data_dir).select(*cols)))
+    return suite_report(current, keys=(SUITE,), n=n, order=("execution_id",), spread_input=False)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

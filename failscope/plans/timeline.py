@@ -197,3 +197,31 @@ def write_daily_reports(
         marks = spark.createDataFrame([(d,) for d in chunk], "report_date date")
         marks.write.mode("append").parquet(done_log)
     return todo_days
+
+
+def signature_regressions(
+    spark: SparkSession, data_dir: str, days: int = 7, factor: float = 3.0, min_events: int = 5
+) -> DataFrame:
+    """Days on which a suite's signature spiked against its recent past.
+
+    For each (suite, signature) and calendar day of start time with events,
+    ``trailing_avg`` is the mean daily events over the ``days`` days before
+    (days without events count as 0). A day is reported when it has at least
+    ``min_events`` events and at least ``factor`` times max(trailing_avg, 1).
+    The trailing sum is a bounded range window over each pair's days, so a
+    window partition holds one row per active day of the pair.
+    Columns: day, test_suite, signature, events, trailing_avg, ratio.
+    """
+    daily = (
+        events(spark, data_dir)
+        .groupBy(SUITE, "signature", F.to_date("started_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("events"))
+        .withColumn("_d", F.unix_date("day"))
+    )
+    w = Window.partitionBy(SUITE, "signature").orderBy("_d").rangeBetween(-days, -1)
+    trailing = F.coalesce(F.sum("events").over(w), F.lit(0)) / F.lit(float(days))
+    scored = daily.withColumn("trailing_avg", trailing).withColumn(
+        "ratio", F.col("events") / F.greatest(F.col("trailing_avg"), F.lit(1.0))
+    )
+    hit = (F.col("events") >= min_events) & (F.col("ratio") >= factor)
+    return scored.filter(hit).select("day", SUITE, "signature", "events", "trailing_avg", "ratio")

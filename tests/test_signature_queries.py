@@ -369,3 +369,19 @@ def test_labels(spark, case):
         exp.append((eid, brute.sig(m), cat, n, sum(c.values())))
     assert rows_of(labels.propagate_triage_labels(spark, data_dir)) == srt(exp)
     assert math.isfinite(len(exp))
+
+
+def test_signature_regressions(spark, case):
+    data_dir, rows, ev = case
+    daily = Counter()
+    for r, s, p, raw in ev:
+        if r["test_suite"] is not None:
+            daily[(r["test_suite"], s, r["started_at"].date())] += 1
+    exp = []
+    for (suite, s, d), n in daily.items():
+        past = sum(daily.get((suite, s, d - dt.timedelta(days=k)), 0) for k in range(1, 8)) / 7.0
+        ratio = n / max(past, 1.0)
+        if n >= 5 and ratio >= 3.0:
+            exp.append((d, suite, s, n, past, ratio))
+    got = rows_of(timeline.signature_regressions(spark, data_dir))
+    assert approx_equal(got, srt(exp))

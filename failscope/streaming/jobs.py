@@ -10,8 +10,9 @@ stop and restart neither loses nor double counts rows:
 * ``start_new_signature_alerts`` pre-aggregates each micro-batch to the first
   event per (suite, signature) and appends the pairs not alerted before; the
   alerts already written are the set of seen pairs.
-* ``start_dedup_deliveries`` keeps the seen execution ids in the state store
-  with ``applyInPandasWithState`` and appends each id's first delivery.
+* ``start_dedup_deliveries`` keeps, per execution id, its earliest delivery
+  in the state store (a streaming ``min_by`` aggregation) and publishes the
+  ids each micro-batch touched.
 * ``start_hourly_failures`` counts hourly windows with a watermark and appends
   each window once it is final; rows later than the lateness bound are
   dropped.
@@ -25,13 +26,9 @@ the published result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from failscope.functions.text import is_failing
 from failscope.operators.messages import signature_events
@@ -226,29 +223,6 @@ def stream_new_signature_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- de-duplicated deliveries ---------------------------------------------
 
-_SEEN_SCHEMA = "seen boolean"
-
-
-def first_delivery_fn():
-    """The per-execution state function, built here so it ships to executors by value.
-
-    It emits the earliest delivery of an execution the first time the
-    execution shows up, and remembers that it did.
-    """
-
-    def first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        state.update((True,))
-        yield rows.sort_values("ingested_at", kind="stable").head(1)
-
-    return first_delivery
-
 
 def start_dedup_deliveries(
     spark: SparkSession,
@@ -259,33 +233,45 @@ def start_dedup_deliveries(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each execution's first delivery once; seen ids live in the state store.
-
-    A group is one execution's deliveries within a micro-batch, a handful of
-    rows, so the per-group pandas step stays small.
+    """Keep each execution's first delivery; seen ids live in the state store.
+
+    A streaming aggregation keyed by ``execution_id`` holds, per id, the
+    delivery with the least ``ingested_at`` (``min_by`` over the whole row),
+    all in the JVM. In update mode each micro-batch emits only the ids it
+    touched; they are written to a folder named after the batch, which a
+    replay overwrites. ``read_first_deliveries`` keeps the latest version of
+    each id, so an execution appears once even when a later batch brings an
+    earlier delivery.
     """
     stream = execution_stream(spark, data_dir, max_files_per_trigger).select(*EXECUTION_COLUMNS)
-    firsts = stream.groupBy("execution_id").applyInPandasWithState(
-        first_delivery_fn(),
-        outputStructType=stream.schema,
-        stateStructType=_SEEN_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = (
-        firsts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out)
+    rest = [c for c in EXECUTION_COLUMNS if c != "execution_id"]
+    firsts = stream.groupBy("execution_id").agg(
+        F.min_by(F.struct(*rest), F.col("ingested_at")).alias("_row")
     )
-    return _trigger(writer, available_now, interval).start()
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        rows = df.select("execution_id", "_row.*").withColumn("_batch", F.lit(batch_id))
+        rows.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(publish), available_now, interval).start()
+
+
+def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame | None:
+    """One row per execution: its version from the latest batch that touched it."""
+    rows = read_batches(spark, out)
+    if rows is None:
+        return None
+    rest = [c for c in EXECUTION_COLUMNS if c != "execution_id"]
+    latest = rows.groupBy("execution_id").agg(F.max_by(F.struct(*rest), F.col("_batch")).alias("_row"))
+    return latest.select("execution_id", "_row.*").select(*EXECUTION_COLUMNS)
 
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First deliveries emitted by the streaming de-duplication job."""
+    """First deliveries kept by the streaming de-duplication job."""
     root = work_folder(spark, "stream_dedup_deliveries")
     _run(start_dedup_deliveries(spark, data_dir, f"{root}/out", f"{root}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{root}/out").select(*EXECUTION_COLUMNS)
+    return read_first_deliveries(spark, f"{root}/out")
 
 
 # --- watermarked hourly failures -------------------------------------------

@@ -84,35 +84,68 @@ def sliding_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("failing_share", F.col("failing") / F.col("executions"))
 
 
+def sessions(
+    df: DataFrame, key: str, ts: str, gap_us: int, segment: F.Column, label: str
+) -> DataFrame:
+    """Sessions of rows per ``key``: maximal runs in ``ts`` order where each row
+    starts at most ``gap_us`` microseconds after the previous one.
+
+    Level one finds sessions inside each (key, segment) with a window, where a
+    segment is a time bucket that follows the order (for example the hour).
+    Sessions strictly inside a segment are final. Only the first and last
+    session of a segment can continue across its edges, so level two orders
+    just those (at most two per key and segment) and merges them where the
+    gap allows. A key with a third of all rows is thus spread over tasks.
+    Columns: key, session_start, session_end, rows, and ``label``: the
+    distinct non-null values of the column ``label``.
+    """
+    w = Window.partitionBy(key, "_seg").orderBy(ts)
+    gap = F.timestamp_diff("MICROSECOND", F.lag(ts).over(w), F.col(ts))
+    new = F.when(F.coalesce(gap > gap_us, F.lit(True)), 1).otherwise(0)
+    marked = df.select(key, ts, label, segment.alias("_seg")).withColumn("_new", new)
+    marked = marked.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    local = marked.groupBy(key, "_seg", "_sid").agg(
+        F.min(ts).alias("session_start"),
+        F.max(ts).alias("session_end"),
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set(label).alias("_labels"),
+    )
+    local = local.withColumn("_last", F.max("_sid").over(Window.partitionBy(key, "_seg")))
+    edge = (F.col("_sid") == 1) | (F.col("_sid") == F.col("_last"))
+    cols = [key, "session_start", "session_end", "rows", "_labels"]
+    inner = local.filter(~edge).select(*cols)
+    w2 = Window.partitionBy(key).orderBy("session_start", "_seg", "_sid")
+    gap2 = F.timestamp_diff("MICROSECOND", F.lag("session_end").over(w2), F.col("session_start"))
+    edges = local.filter(edge).withColumn("_new", F.when(F.coalesce(gap2 > gap_us, F.lit(True)), 1).otherwise(0))
+    edges = edges.withColumn("_gid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = edges.groupBy(key, "_gid").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("rows").alias("rows"),
+        F.array_distinct(F.flatten(F.collect_list("_labels"))).alias("_labels"),
+    )
+    return inner.unionByName(merged.select(*cols)).withColumnRenamed("_labels", label)
+
+
 def failure_bursts_by_host(
     spark: SparkSession, data_dir: str, gap_minutes: int = 10, min_rows: int = 5
 ) -> DataFrame:
     """Bursts of failing executions on one build agent.
 
     A burst is a maximal run of failing rows on a host where each starts at
-    most ``gap_minutes`` after the previous one. A new burst starts wherever
-    the gap is larger; a running sum of those starts numbers the bursts.
+    most ``gap_minutes`` after the previous one; bursts of at least
+    ``min_rows`` rows are reported with their distinct suites. Sessions are
+    found per (host, hour) and joined across hours (see ``sessions``).
     """
     df = executions(spark, data_dir, failing_only=True)
-    w = Window.partitionBy("agent_host").orderBy("started_at")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("started_at").over(w), F.col("started_at"))
-    starts = df.select(
+    hour = F.date_trunc("hour", F.col("started_at"))
+    out = sessions(df, "agent_host", "started_at", gap_minutes * 60_000_000, hour, SUITE)
+    return out.filter(F.col("rows") >= min_rows).select(
         "agent_host",
-        "started_at",
-        SUITE,
-        F.when(F.coalesce(gap > gap_minutes * 60_000_000, F.lit(True)), 1).otherwise(0).alias("new"),
-    )
-    numbered = starts.withColumn(
-        "burst", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    out = numbered.groupBy("agent_host", "burst").agg(
-        F.min("started_at").alias("session_start"),
-        F.max("started_at").alias("session_end"),
-        F.count(F.lit(1)).alias("failing_rows"),
-        F.count_distinct(SUITE).alias("suites"),
-    )
-    return out.filter(F.col("failing_rows") >= min_rows).select(
-        "agent_host", "session_start", "session_end", "failing_rows", "suites"
+        "session_start",
+        "session_end",
+        F.col("rows").alias("failing_rows"),
+        F.size(SUITE).cast("long").alias("suites"),
     )
 
 

@@ -85,20 +85,43 @@ def _failure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fails = df.filter(is_failing("execution_result")).join(passed, [SUITE, "test_name", "run_id"], "left")
     fails = fails.withColumn("flaky", F.coalesce("_passed", F.lit(0)).cast("double"))
-    w = (
-        Window.partitionBy(SUITE, "test_name")
-        .orderBy("started_at", "execution_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return fails.select(
+    return prior_counts(fails.withColumn("_day", F.to_date("started_at"))).select(
         SUITE,
         "test_name",
         "started_at",
         "flaky",
         (F.col("execution_result") == "UNSTABLE").cast("double").alias("unstable"),
         F.col("attempt").cast("double").alias("attempt"),
-        F.count(F.lit(1)).over(w).cast("double").alias("prior_failures"),
-        F.coalesce(F.sum("flaky").over(w), F.lit(0.0)).alias("prior_flaky"),
+        "prior_failures",
+        "prior_flaky",
+    )
+
+
+def prior_counts(fails: DataFrame) -> DataFrame:
+    """Earlier failures and earlier flaky failures of each failure's test.
+
+    Running counts in two levels: inside each (test, day) with a window, plus
+    the totals of the test's earlier days from a window over one row per
+    (test, day). No task orders a whole test's history.
+    """
+    test = [SUITE, "test_name"]
+    within = Window.partitionBy(*test, "_day").orderBy("started_at", "execution_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = fails.withColumn("_n_before", F.count(F.lit(1)).over(within)).withColumn(
+        "_f_before", F.coalesce(F.sum("flaky").over(within), F.lit(0.0))
+    )
+    days = fails.groupBy(*test, "_day").agg(F.count(F.lit(1)).alias("_n"), F.sum("flaky").alias("_f"))
+    earlier = Window.partitionBy(*test).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(
+        *test,
+        "_day",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_days"),
+        F.coalesce(F.sum("_f").over(earlier), F.lit(0.0)).alias("_f_days"),
+    )
+    joined = local.join(offsets, [*test, "_day"])
+    return joined.withColumn("prior_failures", (F.col("_n_days") + F.col("_n_before")).cast("double")).withColumn(
+        "prior_flaky", (F.col("_f_days") + F.col("_f_before")).cast("double")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from failscope.operators.report import suite_report
 from failscope.sources import snapshots
-from failscope.sources.tables import EXECUTION_COLUMNS, executions, null_tokens, raw_executions
+from failscope.sources.tables import EXECUTION_COLUMNS, null_tokens, raw_executions
 
 SUITE = "test_suite"
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failscope.operators.messages import row_signatures, signature_events, signature_pairs
-from failscope.operators.report import signature_counts
 from failscope.sources.tables import executions, read_table
 
 SUITE = "test_suite"
@@ -30,11 +29,6 @@ def _example_key() -> F.Column:
     return F.struct(*[F.col(c) for c in EXAMPLE_KEY])
 
 
-def suite_signature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (suite, signature) counts with an example, null suites dropped."""
-    return signature_counts(events(spark, data_dir), (SUITE,), ("ingested_at", "execution_id"))
-
-
 def global_top_signatures(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The N most frequent signatures over all suites, with how many suites they hit.
 

@@ -221,3 +221,36 @@ def host_concentrated_signatures(
         "events",
         (F.col("host_events") / F.col("events")).alias("share"),
     )
+
+
+def flaky_signatures(spark: SparkSession, data_dir: str, min_events: int = 10) -> DataFrame:
+    """Signatures whose failures tend to pass on a rerun in the same CI run.
+
+    An event is flaky when its test (suite and name) also has an execution
+    with status exactly PASSED in the same run; events without a test name or
+    run cannot be matched and count as not flaky. Per signature with at least
+    ``min_events`` events (null suites dropped): events, flaky_events,
+    flaky_share and the number of distinct suites. A high share points at
+    infrastructure or test trouble rather than a product fault.
+    """
+    test = [SUITE, "test_name", "run_id"]
+    passed = (
+        executions(spark, data_dir)
+        .filter((F.col("execution_result") == "PASSED") & F.col(SUITE).isNotNull())
+        .select(*test)
+        .distinct()
+        .withColumn("_passed", F.lit(1))
+    )
+    ev = events(spark, data_dir).select("signature", *test)
+    flagged = ev.join(passed, test, "left")
+    per_suite = flagged.groupBy("signature", SUITE).agg(
+        F.count(F.lit(1)).alias("events"), F.count("_passed").alias("flaky_events")
+    )
+    per_sig = per_suite.groupBy("signature").agg(
+        F.sum("events").alias("events"),
+        F.sum("flaky_events").alias("flaky_events"),
+        F.count(F.lit(1)).alias("suites"),
+    )
+    return per_sig.filter(F.col("events") >= min_events).withColumn(
+        "flaky_share", F.col("flaky_events") / F.col("events")
+    ).select("signature", "events", "flaky_events", "flaky_share", "suites")

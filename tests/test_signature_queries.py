@@ -385,3 +385,23 @@ def test_signature_regressions(spark, case):
             exp.append((d, suite, s, n, past, ratio))
     got = rows_of(timeline.signature_regressions(spark, data_dir))
     assert approx_equal(got, srt(exp))
+
+
+def test_flaky_signatures(spark, case):
+    data_dir, rows, ev = case
+    passed = {
+        (r["test_suite"], r["test_name"], r["run_id"])
+        for r in rows
+        if r["execution_result"] == "PASSED"
+        and None not in (r["test_suite"], r["test_name"], r["run_id"])
+    }
+    per = defaultdict(lambda: [0, 0, set()])
+    for r, s, p, raw in ev:
+        if r["test_suite"] is None:
+            continue
+        c = per[s]
+        c[0] += 1
+        c[1] += (r["test_suite"], r["test_name"], r["run_id"]) in passed
+        c[2].add(r["test_suite"])
+    exp = [(s, n, f, f / n, len(ss)) for s, (n, f, ss) in per.items() if n >= 10]
+    assert approx_equal(rows_of(signatures.flaky_signatures(spark, data_dir)), srt(exp))

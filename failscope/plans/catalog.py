@@ -202,20 +202,26 @@ def signature_first_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_signatures_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signatures a run shows that the previous run of its job and branch did not."""
+    """Signatures a run shows that the previous run of its job and branch did not.
+
+    Runs are numbered within (job, branch) by start time and id. For each
+    (job, branch, signature) the runs showing it are ordered by that number;
+    a run is new for the signature when the run right before it in the
+    sequence of its job and branch is not the previous one showing it. The
+    first run of a sequence has no predecessor and yields nothing.
+    """
     w = Window.partitionBy("job_name", "branch").orderBy("started_at", "run_id")
-    runs = _runs(spark, data_dir).select(
-        "run_id", "job_name", "branch", F.lag("run_id").over(w).alias("prev_run_id")
-    )
+    runs = _runs(spark, data_dir).select("run_id", "job_name", "branch", F.row_number().over(w).alias("ord"))
     per_run = (
         events(spark, data_dir, drop_null_suites=False)
         .filter(F.col("run_id").isNotNull())
         .groupBy("run_id", "signature")
         .agg(F.count(F.lit(1)).alias("events"))
+        .join(runs, "run_id")
     )
-    cur = per_run.join(runs.filter(F.col("prev_run_id").isNotNull()), "run_id")
-    prev = per_run.select(F.col("run_id").alias("prev_run_id"), "signature")
-    new = cur.join(prev, ["prev_run_id", "signature"], "left_anti")
+    seq = Window.partitionBy("job_name", "branch", "signature").orderBy("ord")
+    marked = per_run.withColumn("_prev", F.lag("ord").over(seq))
+    new = marked.filter((F.col("ord") > 1) & F.coalesce(F.col("_prev") != F.col("ord") - 1, F.lit(True)))
     return new.select("run_id", "signature", "job_name", "branch", "events")
 
 

@@ -152,8 +152,10 @@ def failure_bursts_by_host(
 def signature_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a suite's signature appeared or vanished versus the day before.
 
-    Daily presence is compared with itself shifted by one day through
-    anti-joins, bounded by the first and last start date of the whole table.
+    Each (suite, signature)'s active days are compared with the previous and
+    next active day (``lag``/``lead`` over one row per active day), bounded
+    by the first and last start date of the whole table; the masking runs
+    once.
     """
     daily = (
         events(spark, data_dir)
@@ -163,20 +165,26 @@ def signature_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = raw_executions(spark, data_dir).select(F.to_date("started_at").alias("d"))
     first_day = bounds.select(F.min("d")).scalar()
     last_day = bounds.select(F.max("d")).scalar()
-    keys = [SUITE, "signature", "day"]
-    prev = daily.select(SUITE, "signature", F.date_add("day", 1).alias("day"))
-    appeared = (
-        daily.filter(F.col("day") > first_day)
-        .join(prev, keys, "left_anti")
-        .select(*keys, F.lit("appeared").alias("change"), "events")
+    w = Window.partitionBy(SUITE, "signature").orderBy("day")
+    marked = daily.select(
+        SUITE,
+        "signature",
+        "day",
+        "events",
+        F.lag("day").over(w).alias("_prev"),
+        F.lead("day").over(w).alias("_next"),
     )
-    shifted = daily.select(SUITE, "signature", F.date_add("day", 1).alias("day"), "events")
-    vanished = (
-        shifted.filter(F.col("day") <= last_day)
-        .join(daily.select(*keys), keys, "left_anti")
-        .select(*keys, F.lit("vanished").alias("change"), "events")
+    appeared = F.when(
+        (F.col("day") > first_day)
+        & F.coalesce(F.col("_prev") != F.date_sub("day", 1), F.lit(True)),
+        F.struct(F.col("day").alias("day"), F.lit("appeared").alias("change")),
     )
-    return appeared.unionByName(vanished).select(SUITE, "signature", "day", "change", "events")
+    vanished = F.when(
+        (F.date_add("day", 1) <= last_day) & F.coalesce(F.col("_next") != F.date_add("day", 1), F.lit(True)),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit("vanished").alias("change")),
+    )
+    out = marked.select(SUITE, "signature", "events", F.explode(F.array(appeared, vanished)).alias("_c"))
+    return out.filter(F.col("_c").isNotNull()).select(SUITE, "signature", "_c.day", "_c.change", "events")
 
 
 def daily_suite_reports(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

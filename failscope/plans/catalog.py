@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failscope.functions.text import is_failing, sql_null_words
+from failscope.operators.partitioning import spread
 from failscope.operators.report import suite_report
 from failscope.plans.signatures import events
 from failscope.sources.tables import executions, raw_executions, read_table
@@ -308,5 +309,7 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_suite_error_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The suite error report ranked separately for each (branch, suite)."""
     runs = _runs(spark, data_dir).select("run_id", "branch")
-    ex = executions(spark, data_dir, failing_only=True).join(runs, "run_id")
-    return suite_report(ex, keys=("branch", SUITE), n=n, order=("ingested_at", "execution_id"))
+    ex = spread(executions(spark, data_dir, failing_only=True), "execution_id").join(runs, "run_id")
+    return suite_report(
+        ex, keys=("branch", SUITE), n=n, order=("ingested_at", "execution_id"), spread_input=False
+    )

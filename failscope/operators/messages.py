@@ -26,6 +26,8 @@ def failing(df: DataFrame, status: str = "execution_result") -> DataFrame:
 
 
 def message_structs(messages: Sequence[str], with_signature: bool) -> Column:
+    """Per row: its messages as an array of (message_position, message_raw[,
+    signature]), in column order, keeping only cells with visible text."""
     items = []
     for pos, name in enumerate(messages, start=1):
         raw = message_value(name)

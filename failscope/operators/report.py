@@ -1,21 +1,22 @@
 """The suite error report: top-N signatures per group, plus a remainder bucket.
 
-The report is built from three small relations, all keyed by the group
-columns (usually just the suite):
+The report runs in two steps, keyed by the group columns (usually the suite):
 
-* ``signature_counts`` - per (group, signature): events split by status and
-  an example message. Partial aggregation runs before the shuffle, so a hot
+* ``report_counts`` - one aggregation per (group, signature): events split by
+  status and an example message. Each failing row also emits a marker event
+  (null signature) carrying its status and its number of distinct
+  signatures, so the same aggregation yields the group's failing-row totals
+  and total events. Partial aggregation runs before the shuffle, so a hot
   suite sends one row per map task and signature, not one per event.
-* ``top_signatures`` - the N best ranked signatures per group. The rank is
+* ``pivot_report`` - ranks each group's rows (marker first, then events
+  descending, signature ascending) and keeps ranks up to N + 1. The rank is
   filtered right after the window, so Spark plans a partial
-  ``WindowGroupLimit`` before the exchange and at most N rows per group leave
-  each task, however many signatures a group has.
-* ``status_totals`` - failing rows per group and status, with or without a
-  message.
-
-The report itself needs no join: ``report_counts`` folds the per-group totals
-into the same aggregation as the signature counts, and ``pivot_report`` turns
-the kept top rows (at most N + 1 per group) into one wide row.
+  ``WindowGroupLimit`` before the exchange and at most N + 1 rows per group
+  leave each task, however many signatures a group has. One aggregation per
+  group pivots them into the wide row.
+
+The report needs no join. ``signature_counts``, ``top_signatures`` and
+``status_totals`` are the same steps as stand-alone operators.
 """
 
 from __future__ import annotations

@@ -135,7 +135,8 @@ def report_csv_text(report: DataFrame, keys: list[str], n: int, suite: str = SUI
         F.array_sort(F.collect_list(F.struct(order.alias("o"), line.alias("line")))).alias("_lines")
     )
     body = F.concat_ws("\n", F.transform("_lines", lambda x: x["line"]))
-    return grouped.select(*keys, F.concat(F.lit(header + "\n"), body, F.lit("\n")).alias("text"))
+    # The text writer ends every value with a line break of its own.
+    return grouped.select(*keys, F.concat(F.lit(header + "\n"), body).alias("text"))
 
 
 def write_file_reports(spark: SparkSession, data_dir: str, out: str, n: int = 5) -> None:
@@ -149,7 +150,7 @@ def write_file_reports(spark: SparkSession, data_dir: str, out: str, n: int = 5)
     checks = checked.drop("header", "rows")
     texts = report_csv_text(file_reports(checked, n), ["file_id"], n)
     names = display_names(SUITE, n)
-    header = ",".join('"' + names[c] + '"' for c in [SUITE, *report_columns(n)]) + "\n"
+    header = ",".join('"' + names[c] + '"' for c in [SUITE, *report_columns(n)])
     files = checks.filter(F.col("outcome").isin(*READABLE)).select(
         "file_id", "file_name"
     )

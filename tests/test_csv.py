@@ -145,3 +145,30 @@ def test_record_pattern_is_linear_on_long_text(spark):
     df = spark.createDataFrame([(1, "f", body)], "file_id long, file_name string, body string")
     r = csv_text.parse_files(df).first()
     assert len(r.rows) == 1 and len(r.rows[0]) == 7
+
+
+def test_file_report_round_trip(spark, sf001, tmp_dir):
+    import csv as pycsv
+    from urllib.parse import unquote
+
+    out = f"{tmp_dir}/reports"
+    csv_exports.write_file_reports(spark, sf001, out)
+    names = {r.file_id: r.file_name for r in csv_exports.uploads(spark, sf001).select("file_id", "file_name").collect()}
+    expected = {}
+    for r in csv_exports.csv_file_reports(spark, sf001).collect():
+        expected.setdefault(names[r.file_id], []).append([str(v) for v in tuple(r)[1:]])
+    seen = {}
+    for root, _, files in os.walk(out):
+        if "report=" not in root:
+            continue
+        name = unquote(os.path.basename(root).split("=", 1)[1])
+        for f in files:
+            if f.endswith(".txt"):
+                with open(os.path.join(root, f), encoding="utf-8", newline="") as fh:
+                    seen[name] = list(pycsv.reader(fh))[1:]
+    for name, rows in expected.items():
+        order = sorted(rows, key=lambda r: (-int(r[2]), r[0]))
+        assert seen[name] == order
+    for name, rows in seen.items():
+        if name not in expected:
+            assert rows == []

@@ -49,8 +49,14 @@ def _col(c: Column | str) -> Column:
 
 
 def null_if_token(c: Column | str) -> Column:
-    """The cell, or null when it equals a missing-value word."""
-    c = _col(c)
+    """The cell, or null when it equals a missing-value word.
+
+    For a column name the expression is parsed from one SQL string, which
+    keeps building large plans cheap on the Python side.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({sql_null_words()}) THEN NULL ELSE {name} END")
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 

@@ -190,12 +190,12 @@ def pivot_report(counts: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     zero = F.lit(0).cast("long")
     slots = []
     for i in range(1, n + 1):
-        hit = F.col("_rank") == i + 1
+        hit = f"_rank = {i + 1}"
         slots += [
-            F.coalesce(F.max(F.when(hit, F.col("example_message"))), F.lit("")).alias(f"top{i}_message"),
-            F.coalesce(F.max(F.when(hit, F.col("events"))), zero).alias(f"top{i}_events"),
-            F.coalesce(F.max(F.when(hit, F.col("failed_tests"))), zero).alias(f"top{i}_failed_tests"),
-            F.coalesce(F.max(F.when(hit, F.col("unstable_tests"))), zero).alias(f"top{i}_unstable_tests"),
+            F.expr(f"coalesce(max(CASE WHEN {hit} THEN example_message END), '')").alias(f"top{i}_message"),
+            F.expr(f"coalesce(max(CASE WHEN {hit} THEN events END), 0L)").alias(f"top{i}_events"),
+            F.expr(f"coalesce(max(CASE WHEN {hit} THEN failed_tests END), 0L)").alias(f"top{i}_failed_tests"),
+            F.expr(f"coalesce(max(CASE WHEN {hit} THEN unstable_tests END), 0L)").alias(f"top{i}_unstable_tests"),
         ]
 
     def marker(c):

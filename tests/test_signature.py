@@ -86,3 +86,12 @@ def test_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "m string")
     got = [r[0] for r in df.select(signature("m")).collect()]
     assert got == [brute.sig(t) for t in texts]
+
+
+def test_null_words_by_name_and_by_column_agree(spark):
+    # Made-up cells; the column name carries a backtick on purpose.
+    cells = ["NA", " NA", "null", "", "x", None, "#N/A N/A", "n/a"]
+    df = spark.createDataFrame([(c,) for c in cells], "`odd``name` string")
+    by_name = [r[0] for r in df.select(null_if_token("odd`name")).collect()]
+    by_col = [r[0] for r in df.select(null_if_token(F.col("`odd``name`"))).collect()]
+    assert by_name == by_col == [brute.clean(c) for c in cells]

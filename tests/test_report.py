@@ -174,3 +174,13 @@ def test_report_properties(spark, rows, n):
         for _, e, f, u in slots:
             assert e == f + u
         assert min(r[-3:]) >= 0
+
+
+def test_partitioning_changes_nothing(spark, sf0001):
+    from failscope.sources.tables import executions
+
+    df = executions(spark, sf0001)
+    base = [tuple(r) for r in suite_report(df).collect()]
+    for parts in (1, 3, 7):
+        shuffled = df.repartition(parts, "test_name")
+        assert [tuple(r) for r in suite_report(shuffled).collect()] == base

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from failscope.llm.byte_bpe import ByteBpe, token_count
 from failscope.llm.pairwise_quality import fit_quality
+from failscope.llm.positional_index import index_documents, search_index
 from failscope.llm.rule_cascade import WEB_TEXT_RULES, first_rejection, plan_cascade
 from failscope.llm.secret_links import find_secrets
 from failscope.llm.simhash import near_duplicates
@@ -65,6 +66,22 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with the benchmark, by windows of ten words."""
+    path = work_folder(spark, "positional_index")
+    index_documents(read_table(spark, data_dir, "documents")).write.option("compression", "zstd").parquet(path)
+    found = search_index(spark.read.parquet(path), read_table(spark, data_dir, "benchmark"), window=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        _digest(F.array_join(F.array_sort("items"), ",")).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep every page, by site rules first and advertising rules second."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), [*SITE_RULES, *ADVERTISING_RULES])

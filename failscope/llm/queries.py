@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from failscope.llm.byte_bpe import ByteBpe, token_count
 from failscope.llm.pairwise_quality import fit_quality
 from failscope.llm.positional_index import index_documents, search_index
+from failscope.llm.repeated_paths import remove_repeated_passages
 from failscope.llm.rule_cascade import WEB_TEXT_RULES, first_rejection, plan_cascade
 from failscope.llm.secret_links import find_secrets
 from failscope.llm.simhash import near_duplicates
@@ -116,6 +117,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words of passages of twenty words that start earlier too."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), window=20).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", _digest("kept").alias("kept_sha256")
+    )
+
+
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near-duplicates."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, distance=4)

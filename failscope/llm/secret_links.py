@@ -105,3 +105,26 @@ def find_secrets(
     listed = F.array_sort(F.collect_list(F.when(reported, secret)))
     every = placed.groupBy(*row).agg(listed.alias("secrets"), F.max("copies").alias("copies"))
     return every.select("id", "secrets", F.explode(F.expr("array_repeat(0, int(copies))"))).select("id", "secrets")
+
+
+def redact(text: Column | str, secrets: Column | str, placeholder: str = "[SECRET]") -> Column:
+    """A text with its secrets replaced; secrets that overlap share a placeholder.
+
+    A null text stays null; without secrets (null or none) the text is unchanged.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
+
+    def add(done: Column, secret: Column) -> Column:
+        between = F.substring(text, done["end"] + 1, secret["start"] - done["end"])
+        return F.struct(
+            F.greatest(done["end"], secret["end"]).alias("end"),
+            F.when(secret["start"] < done["end"], done["text"])
+            .otherwise(F.concat(done["text"], between, F.lit(placeholder)))
+            .alias("text"),
+        )
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
+
+    return F.coalesce(F.aggregate(secrets, start, add, finish), text)

@@ -18,6 +18,7 @@ from failscope.llm.repeated_paths import remove_repeated_passages
 from failscope.llm.rule_cascade import WEB_TEXT_RULES, first_rejection, plan_cascade
 from failscope.llm.secret_links import find_secrets
 from failscope.llm.simhash import near_duplicates
+from failscope.llm.suffix_sort import remove_repeated_strings
 from failscope.llm.token_planes import read_token_files, write_token_files
 from failscope.llm.url_rules import ADVERTISING_RULES, judge_urls, prefix_rule
 from failscope.session import work_folder
@@ -124,6 +125,13 @@ def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of a hundred bytes that start earlier too."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"), window=100).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near-duplicates."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, distance=4)

@@ -5,6 +5,7 @@ import numpy as np
 
 from failscope.llm import anchors, queries
 from failscope.llm.anchors import anchor_runs, mix
+from failscope.llm.suffix_sort import common_prefixes, suffix_array
 
 
 def removed_places(sequences, window):
@@ -67,3 +68,30 @@ def test_equal_windows_pick_equal_anchors(monkeypatch):
 
 def test_empty_table(spark, empty_corpus):
     assert queries.unrepeated_words(spark, empty_corpus).count() == 0
+    assert queries.unrepeated_bytes(spark, empty_corpus).count() == 0
+
+
+def test_suffix_array_agrees_with_sorting():
+    rng = np.random.default_rng(2)
+    for size, kinds in ((1, 1), (2, 1), (30, 1), (200, 2), (500, 3), (400, 60)):
+        symbols = rng.integers(1, kinds + 1, size).astype(np.uint16)
+        symbols = np.concatenate((symbols, symbols[: size // 2]))
+        order = suffix_array(symbols, len(symbols))
+        assert order.tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:].tolist())
+        shallow = suffix_array(symbols, 8)
+        prefixes = [tuple(symbols[i : i + 8].tolist()) for i in shallow]
+        assert prefixes == sorted(prefixes)
+        shared = common_prefixes(symbols, shallow, 8)
+        assert shared.tolist() == [False, *(a == b and len(a) == 8 for a, b in zip(prefixes, prefixes[1:]))]
+
+
+def test_bytes_agree_with_comparing_all_strings(spark, tmp_path, by_id):
+    rows = write(spark, tmp_path, made_up_texts())
+    found = by_id(queries.unrepeated_bytes(spark, str(tmp_path)))
+    texts = [(text or "").encode() for _, text in rows]
+    for (doc_id, _), own, gone in zip(rows, texts, removed_places(texts, 100)):
+        row = found[doc_id]
+        spans = sum(i - 1 not in gone for i in gone)
+        assert (row["n_bytes"], row["n_removed"], row["n_spans"]) == (len(own), len(gone), spans), doc_id
+        kept = bytes(b for i, b in enumerate(own) if i not in gone)
+        assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SPREAD_KEY = "spark.failscope.inputPartitions"
+
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` over the cluster when it arrives in too few partitions.
+    """Hash-partition ``df`` by ``keys`` if the session asks for it.
 
-    Masking messages is CPU-heavy. A data set stored as a few large,
-    unsplittable files would otherwise run it in a handful of tasks. When the
-    input already has at least as many partitions as the cluster has cores,
-    nothing changes and no shuffle is added. The keys make the placement
-    deterministic, so a retried task sees the same rows. Streams are left
-    alone: their partitioning is set by the source and the state store.
+    Masking messages is CPU-heavy, and a data set stored as a few unsplittable files
+    runs it in as many tasks. ``spark.failscope.inputPartitions`` names the number of
+    partitions to deal such input out to. Unset, as for tables of many files, no
+    shuffle is added. Streams are left alone: their source sets their partitions.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    partitions = df.sparkSession.conf.get(SPREAD_KEY, None)
+    if df.isStreaming or not partitions:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(int(partitions), *keys)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failscope.functions.signature import signature
-from failscope.functions.text import SQL_VISIBLE_CHAR, is_failing, message_value, sql_null_words
+from failscope.functions.text import FAILING_STATUSES, SQL_VISIBLE_CHAR, is_failing, message_value, sql_null_words
 from failscope.operators import report as rpt
 from failscope.operators.messages import DEFAULT_MESSAGES, failing, message_rows, signature_events
 from failscope.sources.tables import EXECUTION_COLUMNS, executions, raw_executions
@@ -115,7 +115,8 @@ def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failing_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executions with status exactly FAILED or UNSTABLE, all columns as delivered."""
-    return failing(raw_executions(spark, data_dir)).select(*EXECUTION_COLUMNS)
+    status = F.col("execution_result")  # filtered as stored, so that the Parquet reader can skip rows
+    return raw_executions(spark, data_dir).filter(status.isin(*FAILING_STATUSES)).select(*EXECUTION_COLUMNS)
 
 
 def message_row_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def report_csv_text(report: DataFrame, keys: list[str], n: int, suite: str = SUI
 
 
 def write_file_reports(spark: SparkSession, data_dir: str, out: str, n: int = 5) -> None:
-    """Write one CSV report per upload under ``out/report=<file name>/``.
+    """Write one CSV report per upload under ``out/file_id=<id>/report=<file name>/``.
 
     'ok' files get their report; 'header_only' and 'no_failures' files a
     header-only report; rejected files get none and are listed, with their
@@ -155,9 +155,9 @@ def write_file_reports(spark: SparkSession, data_dir: str, out: str, n: int = 5)
         "file_id", "file_name"
     )
     reports = files.join(texts, "file_id", "left").select(
-        F.col("file_name").alias("report"), F.coalesce("text", F.lit(header)).alias("text")
+        "file_id", F.col("file_name").alias("report"), F.coalesce("text", F.lit(header)).alias("text")
     )
-    reports.write.mode("overwrite").partitionBy("report").text(out)
+    reports.write.mode("overwrite").partitionBy("file_id", "report").text(out)
     rejected = checks.filter(~F.col("outcome").isin(*READABLE))
     rejected.write.mode("overwrite").parquet(f"{out.rstrip('/')}/_rejected")
 

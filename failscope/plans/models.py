@@ -130,19 +130,21 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumn("prior_share", share).withColumn("log_prior", F.log1p("prior_failures"))
 
 
-def flakiness_model(spark: SparkSession, data_dir: str, holdout_days: int = 21) -> DataFrame:
+def flakiness_model(spark: SparkSession, data_dir: str, holdout_share: float = 0.25) -> DataFrame:
     """Chance that each test's next failure is flaky rather than a real break.
 
     A logistic regression learns from each failure's history (earlier
     failures of the test, how many of them were flaky, status, attempt) whether
-    that failure was flaky. It is fitted on all but the last ``holdout_days``
-    days; ``holdout_log_loss`` and ``baseline_log_loss`` (a constant rate)
-    measure it on those days. Each test is then scored with its full history.
+    that failure was flaky. ``holdout_log_loss`` and ``baseline_log_loss`` (a
+    constant rate) measure a fit to the earlier failures on the latest
+    ``holdout_share`` of them. The model that scores each test, with its full
+    history, is then fitted on all failures.
     Columns: test_suite, test_name, failures, flaky_failures,
     flaky_probability, holdout_log_loss, baseline_log_loss.
     """
     hist = _features(_failure_history(spark, data_dir))
-    cutoff = hist.select(F.max("started_at")).scalar() - F.make_dt_interval(F.lit(holdout_days))
+    micros = F.unix_micros(F.col("started_at").cast("timestamp"))
+    cutoff = hist.select(F.percentile_approx(micros, 1 - holdout_share)).first()[0]
     cols = ["prior_share", "log_prior", "unstable", "attempt"]
     pipe = Pipeline(
         stages=[
@@ -150,8 +152,8 @@ def flakiness_model(spark: SparkSession, data_dir: str, holdout_days: int = 21)
             LogisticRegression(labelCol="flaky", maxIter=50, regParam=0.01),
         ]
     )
-    train = hist.filter(F.col("started_at") <= cutoff)
-    hold = hist.filter(F.col("started_at") > cutoff)
+    train = hist.filter(micros <= cutoff)
+    hold = hist.filter(micros > cutoff)
     model = pipe.fit(train)
     p = F.greatest(F.least(vector_to_array("probability")[1], F.lit(1 - 1e-9)), F.lit(1e-9))
     loss = -(F.col("flaky") * F.log(p) + (1 - F.col("flaky")) * F.log(1 - p))
@@ -161,6 +163,7 @@ def flakiness_model(spark: SparkSession, data_dir: str, holdout_days: int = 21)
     quality = model.transform(hold).agg(
         F.avg(loss).alias("holdout_log_loss"), F.avg(base_loss).alias("baseline_log_loss")
     )
+    measured = quality.first()
     per_test = hist.groupBy(SUITE, "test_name").agg(
         F.count(F.lit(1)).alias("failures"),
         F.sum("flaky").cast("long").alias("flaky_failures"),
@@ -176,13 +179,11 @@ def flakiness_model(spark: SparkSession, data_dir: str, holdout_days: int = 21)
         F.lit(0.0).alias("unstable"),
         F.lit(1.0).alias("attempt"),
     )
-    scored = model.transform(_features(nxt)).select(
+    scored = pipe.fit(hist).transform(_features(nxt)).select(
         SUITE,
         "test_name",
         "failures",
         "flaky_failures",
         vector_to_array("probability")[1].alias("flaky_probability"),
     )
-    return scored.withColumns(
-        {c: quality.select(c).scalar() for c in ("holdout_log_loss", "baseline_log_loss")}
-    )
+    return scored.withColumns({name: F.lit(value) for name, value in measured.asDict().items()})

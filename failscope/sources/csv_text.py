@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from failscope.functions.text import null_if_token
 
-# A record: quoted segments (which may span lines) or runs of other
-# characters, up to a line feed outside quotes.
-RECORD_PATTERN = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
+# A record: fields up to a line feed. Only a quote at the start of a field opens a quoted
+# field, which may span lines; any other quote, and one that is never closed, is plain text.
+_RECORD_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^,\n]*+)'
+RECORD_PATTERN = rf"({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)\n"
 
 # A field, preceded by the comma that the parser puts before every field: a
-# quoted field (doubled quotes inside) ending at a comma or the end, or else
-# any run of non-comma characters.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+# quoted field (doubled quotes inside) with what follows it up to a comma or the
+# end, or else any run of non-comma characters.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# The quoted part of a field and the text behind it.
+QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 # Header names the report job binds to its roles, and the columns it reads.
 EXPORT_COLUMNS = (
@@ -49,10 +52,10 @@ def records(body: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """A field's value: outer quotes removed and doubled quotes halved."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+    """A field's value: the quotes around it removed and doubled quotes inside halved."""
+    inner = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    value = F.concat(inner, F.regexp_extract(field, QUOTED_PATTERN, 2))
+    return F.when(field.rlike(QUOTED_PATTERN), value).otherwise(field)
 
 
 def fields(record: Column) -> Column:

@@ -45,15 +45,14 @@ def execution_stream(
 ) -> DataFrame:
     """The executions table of a data set as a file stream (new files become new rows).
 
-    Files named ``test_executions*.parquet`` in ``data_dir`` are read in
-    arrival order, ``max_files_per_trigger`` at a time.
+    ``test_executions*.parquet`` in ``data_dir`` may be files or folders of part
+    files; they are read in arrival order, ``max_files_per_trigger`` at a time.
     """
-    pattern = "test_executions*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    tables = f"{data_dir.rstrip('/')}/test_executions*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(tables).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(tables)
 
 
 def _batch_dir(root: str, batch_id: int) -> str:

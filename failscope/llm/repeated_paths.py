@@ -22,7 +22,7 @@ from failscope.session import work_folder
 
 EDGE_WORDS = 8
 KNOWN_WORDS = 500_000
-STEPS_SQL = "anchor long, span long, id long, first long, count long, windows array<long>"
+STEPS_SQL = "anchor long, span long, id long, version long, first long, count long, windows array<long>"
 
 
 class _WordCodes(dict):
@@ -46,7 +46,7 @@ def word_codes(text: str | None) -> np.ndarray:
 def _steps(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The stretches of each document around edges that other documents take as well."""
     for batch in batches:
-        for doc_id, text, shared in zip(*(column.to_pylist() for column in batch.columns)):
+        for doc_id, version, text, shared in zip(*(column.to_pylist() for column in batch.columns)):
             wanted = np.array(shared, np.int64).view(np.uint64)
             for runs in anchor_runs(word_codes(text), window, EDGE_WORDS):
                 chosen = np.isin(runs.anchor, wanted)
@@ -57,23 +57,25 @@ def _steps(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                         pa.array(runs.anchor[chosen].view(np.int64)),
                         pa.array(runs.span[chosen].view(np.int64)),
                         pa.array(np.full(len(ends) - 1, doc_id, np.int64)),
+                        pa.array(np.full(len(ends) - 1, version, np.int64)),
                         pa.array(runs.first[chosen]),
                         pa.array(runs.count[chosen]),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(windows)),
                     ],
-                    names=["anchor", "span", "id", "first", "count", "windows"],
+                    names=["anchor", "span", "id", "version", "first", "count", "windows"],
                 )
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows that start in an earlier document too: (id, first, count).
+    """Runs of windows that start in an earlier document too: (id, version, first, count).
 
-    `docs` has the columns id and text; a smaller id is earlier.
+    `docs` has the columns id, version and text; a smaller id is earlier, and the version tells
+    different texts of one id apart.
     """
     spark = docs.sparkSession
     path = work_folder(spark, "repeated_paths")
     shared = shared_anchors(docs, word_codes, window, EDGE_WORDS)
-    docs.join(shared, "id").select("id", "text", "anchors").mapInArrow(
+    docs.join(shared, "id").select("id", "version", "text", "anchors").mapInArrow(
         lambda batches: _steps(batches, window), STEPS_SQL
     ).write.parquet(path)
     steps = spark.read.schema(STEPS_SQL).parquet(path)
@@ -81,14 +83,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         (F.min("span") != F.max("span")).alias("branches"), F.min("id").alias("source")
     )
     placed = steps.join(edges, "anchor").filter("id > source")
-    compact = placed.filter("not branches").select("id", "first", "count")
+    compact = placed.filter("not branches").select("id", "version", "first", "count")
     # Around a branching edge, every window has a source of its own.
     branching = steps.join(edges.filter("branches").select("anchor"), "anchor").select(
-        "anchor", "id", "first", F.posexplode("windows").alias("at", "window")
+        "anchor", "id", "version", "first", F.posexplode("windows").alias("at", "window")
     )
     sources = branching.groupBy("anchor", "window").agg(F.min("id").alias("source"))
     single = branching.join(sources, ["anchor", "window"]).filter("id > source")
-    return compact.unionByName(single.select("id", (F.col("first") + F.col("at")).alias("first"), F.lit(1).cast("long").alias("count")))
+    place = (F.col("first") + F.col("at")).alias("first")
+    return compact.unionByName(single.select("id", "version", place, F.lit(1).cast("long").alias("count")))
 
 
 def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -121,8 +124,11 @@ def remove_repeated_passages(
     Null texts count as empty. A document with a null id is compared with itself only; so are
     rows that repeat an id, except that all of them are compared with other ids.
     """
-    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    runs = repeated_windows(texts, window).groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    return texts.join(runs, "id", "left").select("id", "text", "runs").mapInArrow(
+    texts = docs.select(
+        F.col(id).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text")
+    )
+    found = repeated_windows(texts, window).groupBy("id", "version")
+    runs = found.agg(F.collect_list(F.struct("first", "count")).alias("runs"))
+    return texts.join(runs, ["id", "version"], "left").select("id", "text", "runs").mapInArrow(
         lambda batches: _keep(batches, window), "id long, n_words long, n_removed long, kept string"
     )

@@ -21,7 +21,7 @@ from failscope.session import work_folder
 ANCHOR_BYTES = 24
 ARRAY_BYTES = 4_000_000  # bytes of pieces in one suffix array, more only for a larger group
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
-PIECES_SQL = "anchor long, span long, id long, first long, count long, piece binary"
+PIECES_SQL = "anchor long, span long, id long, version long, first long, count long, piece binary"
 
 
 def byte_codes(text: str | None) -> np.ndarray:
@@ -137,7 +137,7 @@ def first_sources(pieces: list[bytes], sources: np.ndarray, counts: np.ndarray,
 def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The bytes around each anchor that a document shares with others."""
     for batch in batches:
-        for doc_id, text, shared in zip(*(column.to_pylist() for column in batch.columns)):
+        for doc_id, version, text, shared in zip(*(column.to_pylist() for column in batch.columns)):
             wanted, raw = np.array(shared, np.int64).view(np.uint64), text.encode()
             for runs in anchor_runs(byte_codes(text), window, ANCHOR_BYTES):
                 chosen = np.isin(runs.anchor, wanted)
@@ -148,11 +148,12 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
                         pa.array(runs.anchor[chosen].view(np.int64)),
                         pa.array(runs.span[chosen].view(np.int64)),
                         pa.array(np.full(len(first), doc_id, np.int64)),
+                        pa.array(np.full(len(first), version, np.int64)),
                         pa.array(first),
                         pa.array(count),
                         pa.array([raw[a:b] for a, b in zip(first.tolist(), ends.tolist())], pa.binary()),
                     ],
-                    names=["anchor", "span", "id", "first", "count", "piece"],
+                    names=["anchor", "span", "id", "version", "first", "count", "piece"],
                 )
 
 
@@ -187,15 +188,16 @@ def _sources(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 
 def repeated_strings(docs: DataFrame, window: int) -> DataFrame:
-    """Windows of bytes that start in an earlier document too: (id, first), one row each run.
+    """Windows of bytes that start in an earlier document too: (id, version, first, gone), a row for each run.
 
-    `docs` has the columns id and text. Equal pieces are merged before they are sorted, each
+    `docs` has the columns id, version and text; the version tells different texts of one id
+    apart. `gone` counts from `first`. Equal pieces are merged before they are sorted, each
     with its earliest document, so a passage in very many documents is sorted once.
     """
     spark = docs.sparkSession
     path = work_folder(spark, "suffix_pieces")
     shared = shared_anchors(docs, byte_codes, window, ANCHOR_BYTES)
-    docs.join(shared, "id").select("id", "text", "anchors").mapInArrow(
+    docs.join(shared, "id").select("id", "version", "text", "anchors").mapInArrow(
         lambda batches: _pieces(batches, window), PIECES_SQL
     ).write.option("compression", "zstd").parquet(path)
     pieces = spark.read.schema(PIECES_SQL).parquet(path)
@@ -204,9 +206,9 @@ def repeated_strings(docs: DataFrame, window: int) -> DataFrame:
     sources = ordered.sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _sources(batches, window), "anchor long, span long, sources array<long>"
     )
-    found = pieces.select("anchor", "span", "id", "first").join(sources, ["anchor", "span"])
+    found = pieces.select("anchor", "span", "id", "version", "first").join(sources, ["anchor", "span"])
     gone = F.filter(F.transform("sources", lambda s, at: F.when(s < F.col("id"), at)), lambda at: at.isNotNull())
-    return found.select("id", "first", gone.alias("gone")).filter("size(gone) > 0")
+    return found.select("id", "version", "first", gone.alias("gone")).filter("size(gone) > 0")
 
 
 def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -236,8 +238,11 @@ def remove_repeated_strings(docs: DataFrame, window: int = 100, id: str = "doc_i
     Null texts count as empty. A document with a null id is compared with itself only; so are
     rows that repeat an id, except that all of them are compared with other ids.
     """
-    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    runs = repeated_strings(texts, window).groupBy("id").agg(F.collect_list(F.struct("first", "gone")).alias("runs"))
-    return texts.join(runs, "id", "left").select("id", "text", "runs").mapInArrow(
+    texts = docs.select(
+        F.col(id).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text")
+    )
+    found = repeated_strings(texts, window).groupBy("id", "version")
+    runs = found.agg(F.collect_list(F.struct("first", "gone")).alias("runs"))
+    return texts.join(runs, ["id", "version"], "left").select("id", "text", "runs").mapInArrow(
         lambda batches: _keep(batches, window), "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

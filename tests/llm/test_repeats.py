@@ -95,3 +95,15 @@ def test_bytes_agree_with_comparing_all_strings(spark, tmp_path, by_id):
         assert (row["n_bytes"], row["n_removed"], row["n_spans"]) == (len(own), len(gone), spans), doc_id
         kept = bytes(b for i, b in enumerate(own) if i not in gone)
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
+
+
+def test_different_texts_may_share_an_id(spark, tmp_path):
+    passage = " ".join(f"p{i}" for i in range(40))
+    longer = " ".join(f"w{i}" for i in range(60)) + " " + passage
+    write(spark, tmp_path, [passage, longer, longer, "short", passage], [1, 2, 2, 2, None])
+    words = queries.unrepeated_words(spark, str(tmp_path)).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted(map(tuple, words), key=str) == [(1, 40, 0), (2, 1, 0), (2, 100, 40), (2, 100, 40), (None, 40, 0)]
+    removed = queries.unrepeated_bytes(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed").collect()
+    size, all_of = len(passage), len(longer)
+    expected = [(1, size, 0), (2, 5, 0), (2, all_of, size), (2, all_of, size), (None, size, 0)]
+    assert sorted(map(tuple, removed), key=str) == sorted(expected, key=str)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute
-from failscope.plans import catalog, core, labels, signatures, test_health, timeline
+from failscope.plans import catalog, core, labels, repairs, signatures, test_health, timeline
 from helpers import approx_equal, records, rows_of, sort_key
 
 CLEAN_COLS = ("test_suite", "execution_result", "failure_message_1", "failure_message_2")
@@ -405,3 +405,26 @@ def test_flaky_signatures(spark, case):
         c[2].add(r["test_suite"])
     exp = [(s, n, f, f / n, len(ss)) for s, (n, f, ss) in per.items() if n >= 10]
     assert approx_equal(rows_of(signatures.flaky_signatures(spark, data_dir)), srt(exp))
+
+
+def test_signature_fix_impact(spark, case):
+    data_dir, rows, ev = case
+    shown = defaultdict(set)
+    for r, s, _, _ in ev:
+        shown[id(r)].add(s)
+    by_test = defaultdict(list)
+    for r in rows:
+        if brute.failing(r) and r["test_suite"] is not None and r["test_name"] is not None:
+            by_test[r["test_suite"], r["test_name"]].append(shown[id(r)])
+    exp = {}
+    for r, s, _, _ in ev:
+        if r["test_suite"] is not None:
+            c = exp.setdefault((r["test_suite"], s), [0, 0, 0, 0])
+            c[0] += 1
+            c[1] += len(shown[id(r)]) == 1
+            c[3] += max(r["duration_ms"] or 0, 0)
+    for (suite, _), sets in by_test.items():
+        if all(len(found) == 1 for found in sets) and len(set().union(*sets)) == 1:
+            exp[suite, min(sets[0])][2] += 1
+    assert any(c[2] for c in exp.values())
+    assert rows_of(repairs.signature_fix_impact(spark, data_dir)) == srt((*k, *c) for k, c in exp.items())

@@ -10,9 +10,8 @@ stop and restart neither loses nor double counts rows:
 * ``start_new_signature_alerts`` pre-aggregates each micro-batch to the first
   event per (suite, signature) and appends the pairs not alerted before; the
   alerts already written are the set of seen pairs.
-* ``start_dedup_deliveries`` keeps, per execution id, its earliest delivery
-  in the state store (a streaming ``min_by`` aggregation) and publishes the
-  ids each micro-batch touched.
+* ``start_dedup_deliveries`` appends each execution the first time it is
+  delivered; the ids already written are the set of seen executions.
 * ``start_hourly_failures`` counts hourly windows with a watermark and appends
   each window once it is final; rows later than the lateness bound are
   dropped.
@@ -232,45 +231,32 @@ def start_dedup_deliveries(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep each execution's first delivery; seen ids live in the state store.
-
-    A streaming aggregation keyed by ``execution_id`` holds, per id, the
-    delivery with the least ``ingested_at`` (``min_by`` over the whole row),
-    all in the JVM. In update mode each micro-batch emits only the ids it
-    touched; they are written to a folder named after the batch, which a
-    replay overwrites. ``read_first_deliveries`` keeps the latest version of
-    each id, so an execution appears once even when a later batch brings an
-    earlier delivery.
+    """Append each execution once, with its first delivery.
+
+    Each micro-batch is reduced to the earliest delivery per id, and ids that earlier batches
+    wrote are left out. The ids already written are the job's only state, so a stop and restart
+    neither loses nor repeats an execution. A row that was written stays, even if a later batch
+    brings an older delivery.
     """
-    stream = execution_stream(spark, data_dir, max_files_per_trigger).select(*EXECUTION_COLUMNS)
     rest = [c for c in EXECUTION_COLUMNS if c != "execution_id"]
-    firsts = stream.groupBy("execution_id").agg(
-        F.min_by(F.struct(*rest), F.col("ingested_at")).alias("_row")
-    )
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        rows = df.select("execution_id", "_row.*").withColumn("_batch", F.lit(batch_id))
-        rows.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
-
-    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(publish), available_now, interval).start()
-
+        first = df.groupBy("execution_id").agg(F.min_by(F.struct(*rest), F.col("ingested_at")).alias("_row"))
+        seen = read_batches(spark, out, below=batch_id)
+        if seen is not None:
+            first = first.join(seen.select("execution_id"), "execution_id", "left_anti")
+        first.select("execution_id", "_row.*").write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
-def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame | None:
-    """One row per execution: its version from the latest batch that touched it."""
-    rows = read_batches(spark, out)
-    if rows is None:
-        return None
-    rest = [c for c in EXECUTION_COLUMNS if c != "execution_id"]
-    latest = rows.groupBy("execution_id").agg(F.max_by(F.struct(*rest), F.col("_batch")).alias("_row"))
-    return latest.select("execution_id", "_row.*").select(*EXECUTION_COLUMNS)
+    stream = execution_stream(spark, data_dir, max_files_per_trigger).select(*EXECUTION_COLUMNS)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _trigger(writer, available_now, interval).start()
 
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """First deliveries kept by the streaming de-duplication job."""
     root = work_folder(spark, "stream_dedup_deliveries")
     _run(start_dedup_deliveries(spark, data_dir, f"{root}/out", f"{root}/checkpoint", available_now=True))
-    return read_first_deliveries(spark, f"{root}/out")
+    return read_batches(spark, f"{root}/out").select(*EXECUTION_COLUMNS)
 
 
 # --- watermarked hourly failures -------------------------------------------

@@ -86,7 +86,7 @@ def test_alerts_restart(spark, landing, sf0001):
 
 def test_dedup_restart(spark, landing, sf0001):
     out = _two_runs(jobs.start_dedup_deliveries, spark, landing)
-    got = jobs.read_first_deliveries(spark, out)
+    got = jobs.read_batches(spark, out).select(*EXECUTION_COLUMNS)
     assert got.count() == got.select("execution_id").distinct().count()
     from pyspark.sql import Window
     from pyspark.sql import functions as F

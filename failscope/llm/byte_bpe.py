@@ -28,8 +28,9 @@ PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-REMEMBERED_PIECES = 600_000
-GROUP_CHARACTERS = 4_000_000
+REMEMBERED_PIECES = 300_000
+GROUP_CHARACTERS = 1_000_000
+ENCODED_TOGETHER = 5_000  # pieces; the tokenizer returns far more than ids for each
 
 
 def byte_characters() -> list[str]:
@@ -112,9 +113,11 @@ class _Codec:
         distinct = set().union(*group)
         if len(known) > REMEMBERED_PIECES:
             known.clear()
-        if unseen := list(distinct.difference(known)):
-            encoded = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(unseen, encoded))
+        unseen = list(distinct.difference(known))
+        for at in range(0, len(unseen), ENCODED_TOGETHER):
+            pieces = unseen[at : at + ENCODED_TOGETHER]
+            encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(pieces, encoded))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in group]
 
     def decode(self, tokens: bytes) -> bytes:

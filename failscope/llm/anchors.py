@@ -10,15 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from failscope.session import work_folder
+
 BASE = 0xD6E8FEB86659FD93
 INVERSE = pow(BASE, -1, 1 << 64)
-BLOCK = 1 << 20  # windows looked at together
+BLOCK = 1 << 15  # windows looked at together; their hashes fit a processor's cache
+PLACE = np.uint64((1 << 17) - 1)  # low bits of a hash that give way to its place in the block
+MARKED_SQL = "id long, version long, text string, anchors array<long>, inside array<long>"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -47,82 +52,133 @@ class SpanHashes:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * _TABLES[INVERSE][starts])
 
+    def every(self, size: int) -> np.ndarray:
+        """The hashes of all spans of `size` codes."""
+        sums = self.sums[size:] - self.sums[:-size]
+        return mix(sums * _TABLES[INVERSE][: len(sums)])
+
 
 @dataclass(frozen=True)
 class Runs:
-    """Runs of neighbouring windows that share an anchor.
-
-    first and count tell the windows; span is a hash of all that they cover and of where in
-    it the anchor stands, windows are the hashes of the single windows, run after run.
-    """
+    """Runs of neighbouring windows that share an anchor: `count` windows from `first` on."""
 
     anchor: np.ndarray
     first: np.ndarray
     count: np.ndarray
-    span: np.ndarray
-    windows: np.ndarray
+    place: np.ndarray
+    block: int
+    window: int
+    hashes: SpanHashes
+
+    @cached_property
+    def span(self) -> np.ndarray:
+        """A hash of all that each run covers and of where in it the anchor stands."""
+        start = self.first - self.block
+        return mix(self.hashes(start, start + self.count + self.window - 1) + self.place)
+
+    @cached_property
+    def windows(self) -> np.ndarray:
+        """The hashes of the single windows, run after run."""
+        return self.hashes.every(self.window)
 
 
 def anchor_runs(codes: np.ndarray, window: int, size: int) -> Iterator[Runs]:
     """The runs of a sequence given as 64-bit codes, for anchors of `size` codes."""
     for block in range(0, len(codes) - window + 1, BLOCK):
         hashes = SpanHashes(codes[block : block + BLOCK + window - 1])
-        starts = np.arange(len(hashes.sums) - size)
-        anchors = hashes(starts, starts + size)
-        chosen, width = starts, 1
+        anchors = hashes.every(size)
+        # The smallest hash of each window; of equal ones, the first.
+        least, width = (anchors & ~PLACE) | np.arange(len(anchors), dtype=np.uint64), 1
         while width < window - size + 1:
             step = min(width, window - size + 1 - width)
-            left, right = chosen[:-step], chosen[step:]
-            chosen = np.where(anchors[right] < anchors[left], right, left)
+            least = np.minimum(least[:-step], least[step:])
             width += step
-        first = np.flatnonzero(np.diff(chosen, prepend=-1))
-        count = np.diff(first, append=len(chosen))
-        place = (chosen[first] - first).astype(np.uint64)
-        span = hashes(first, first + count + window - 1)
-        every = np.arange(len(chosen))
+        first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+        count = np.diff(first, append=len(least))
+        chosen = (least[first] & PLACE).astype(np.int64)
         yield Runs(
-            anchors[chosen[first]], first + block, count, mix(span + place), hashes(every, every + window)
+            anchors[chosen], first + block, count, (chosen - first).astype(np.uint64), block, window, hashes
         )
 
 
-def shared_anchors(docs: DataFrame, codes: Callable[[str | None], np.ndarray], window: int, size: int) -> DataFrame:
-    """The anchors that each document shares with others: (id, anchors).
+def _repeated_inside(runs: list[Runs]) -> np.ndarray:
+    """Starts of windows that also start earlier in the same sequence.
 
-    `docs` has the columns id and text. Documents that share none, or have a null id, do not
-    appear. Anchors are counted before their documents are looked up, so one that stands in
-    very many documents is joined as a single row.
+    Equal windows have equal anchors, so only runs whose anchor comes again are compared.
+    """
+    anchors = np.concatenate([part.anchor for part in runs])
+    _, kind, times = np.unique(anchors, return_inverse=True, return_counts=True)
+    again = times[kind] > 1
+    if not again.any():
+        return np.empty(0, np.int64)
+    starts, hashes, at = [], [], 0
+    for part in runs:
+        own = np.repeat(again[at : at + len(part.anchor)], part.count)
+        at += len(part.anchor)
+        if own.any():
+            starts.append(np.flatnonzero(own) + part.block)
+            hashes.append(part.windows[own])
+    starts, hashes = np.concatenate(starts), np.concatenate(hashes)
+    later = np.ones(len(starts), bool)
+    later[np.unique(hashes, return_index=True)[1]] = False
+    return starts[later]
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))
+
+
+def mark_documents(
+    docs: DataFrame, codes: Callable[[str | None], np.ndarray], window: int, size: int, name: str
+) -> DataFrame:
+    """A stored copy of `docs` (id, version, text) with what each text says by itself.
+
+    `anchors` are its distinct anchors, `inside` the starts of windows that also start earlier
+    in the same text.
     """
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.empty(0, np.uint64)
         for batch in batches:
-            found, sizes = [np.empty(0, np.uint64)], []
-            for text in batch.column(1).to_pylist():
-                own = [runs.anchor for runs in anchor_runs(codes(text), window, size)]
-                found.append(np.unique(np.concatenate(own)) if own else found[0])
-                sizes.append(len(found[-1]))
-            ids = np.repeat(batch.column(0).to_numpy(), sizes)
-            yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], names=["anchor", "id"])
-
-    anchors = docs.filter("id is not null").select("id", "text").mapInArrow(emit, "anchor long, id long")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    return anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-
-
-def repeated_inside(codes: np.ndarray, window: int) -> np.ndarray:
-    """Starts of windows that also start earlier in the same sequence."""
-    windows = [runs.windows for runs in anchor_runs(codes, window, window)]
-    if not windows:
-        return np.empty(0, np.int64)
-    every = np.concatenate(windows)
-    _, first = np.unique(every, return_index=True)
-    again = np.ones(len(every), bool)
-    again[first] = False
-    return np.flatnonzero(again)
+            anchors, inside = [nothing], [nothing]
+            for text in batch.column(2).to_pylist():
+                runs = list(anchor_runs(codes(text), window, size))
+                anchors.append(np.unique(np.concatenate([part.anchor for part in runs])) if runs else nothing)
+                inside.append(_repeated_inside(runs).view(np.uint64) if runs else nothing)
+            marks = [_lists(parts).slice(1) for parts in (anchors, inside)]
+            yield pa.record_batch([*batch.columns, *marks], names=[*batch.schema.names, "anchors", "inside"])
+
+    spark = docs.sparkSession
+    path = work_folder(spark, name)
+    marked = docs.select("id", "version", "text").mapInArrow(mark, MARKED_SQL)
+    marked.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(MARKED_SQL).parquet(path)
+
+
+def shared_anchors(marked: DataFrame) -> DataFrame:
+    """The anchors that each document shares with others: (id, anchors).
+
+    Documents that share none, or have a null id, do not appear. Anchors are counted before
+    their documents are looked up, so one that stands in very many documents is joined as a
+    single row.
+    """
+    anchors = marked.filter("id is not null").select("id", F.explode("anchors").alias("anchor"))
+    shared = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = shared.filter("first < last").select("anchor")
+    return anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
+
+
+def with_runs(marked: DataFrame, found: DataFrame) -> DataFrame:
+    """Every marked text with the windows found for it: (id, text, inside, runs)."""
+    runs = found.groupBy("id", "version").agg(F.collect_list(F.struct("first", "gone")).alias("runs"))
+    return marked.join(runs, ["id", "version"], "left").select("id", "text", "inside", "runs")
 
 
-def covered(size: int, first: np.ndarray, count: np.ndarray, window: int) -> np.ndarray:
-    """Which places of a sequence lie in windows of the runs (first, count)."""
+def covered(size: int, inside: list[int], runs: list[dict] | None, window: int) -> np.ndarray:
+    """Which places of a sequence lie in windows that start at `inside` or are gone from `runs`."""
+    starts = np.array([*inside, *(run["first"] + at for run in runs or () for at in run["gone"])], np.int64)
     edges = np.zeros(size + 1, np.int64)
-    np.add.at(edges, first, 1)
-    np.add.at(edges, first + count + window - 1, -1)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + window, -1)
     return np.cumsum(edges[:-1]) > 0

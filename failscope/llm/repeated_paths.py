@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failscope.llm.anchors import anchor_runs, covered, repeated_inside, shared_anchors
+from failscope.llm.anchors import anchor_runs, covered, mark_documents, shared_anchors, with_runs
 from failscope.session import work_folder
 
 EDGE_WORDS = 8
@@ -66,44 +66,48 @@ def _steps(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                 )
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows that start in an earlier document too: (id, version, first, count).
+def repeated_windows(marked: DataFrame, window: int) -> DataFrame:
+    """Windows that start in an earlier document too: (id, version, first, gone), a row for each stretch.
 
-    `docs` has the columns id, version and text; a smaller id is earlier, and the version tells
-    different texts of one id apart.
+    `marked` comes from `mark_documents`; a smaller id is earlier, and the version tells
+    different texts of one id apart. `gone` counts from `first`. Equal stretches are merged
+    before their windows are compared, each with its earliest document.
     """
-    spark = docs.sparkSession
+    spark = marked.sparkSession
     path = work_folder(spark, "repeated_paths")
-    shared = shared_anchors(docs, word_codes, window, EDGE_WORDS)
-    docs.join(shared, "id").select("id", "version", "text", "anchors").mapInArrow(
+    marked.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
         lambda batches: _steps(batches, window), STEPS_SQL
-    ).write.parquet(path)
+    ).write.option("compression", "zstd").parquet(path)
     steps = spark.read.schema(STEPS_SQL).parquet(path)
     edges = steps.groupBy("anchor").agg(
         (F.min("span") != F.max("span")).alias("branches"), F.min("id").alias("source")
     )
-    placed = steps.join(edges, "anchor").filter("id > source")
-    compact = placed.filter("not branches").select("id", "version", "first", "count")
+    places = steps.select("anchor", "span", "id", "version", "first", "count")
+    alike = places.join(edges.filter("not branches"), "anchor").filter("id > source")
+    compact = alike.select("id", "version", "first", F.sequence(F.lit(0), F.col("count").cast("int") - 1).alias("gone"))
     # Around a branching edge, every window has a source of its own.
-    branching = steps.join(edges.filter("branches").select("anchor"), "anchor").select(
-        "anchor", "id", "version", "first", F.posexplode("windows").alias("at", "window")
+    stretches = steps.groupBy("anchor", "span", "windows").agg(F.min("id").alias("source"))
+    branching = stretches.join(edges.filter("branches").select("anchor"), "anchor").select(
+        "anchor", "span", "source", F.posexplode("windows").alias("at", "window")
     )
-    sources = branching.groupBy("anchor", "window").agg(F.min("id").alias("source"))
-    single = branching.join(sources, ["anchor", "window"]).filter("id > source")
-    place = (F.col("first") + F.col("at")).alias("first")
-    return compact.unionByName(single.select("id", "version", place, F.lit(1).cast("long").alias("count")))
+    earliest = branching.groupBy("anchor", "window").agg(F.min("source").alias("source"))
+    sources = (
+        branching.drop("source")
+        .join(earliest, ["anchor", "window"])
+        .groupBy("anchor", "span")
+        .agg(F.collect_list(F.struct("at", "source")).alias("sources"))
+    )
+    gone = F.transform(F.filter("sources", lambda s: s["source"] < F.col("id")), lambda s: s["at"])
+    single = places.join(sources, ["anchor", "span"]).select("id", "version", "first", gone.alias("gone"))
+    return compact.unionByName(single.filter("size(gone) > 0"))
 
 
 def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, runs in zip(*(column.to_pylist() for column in batch.columns)):
+        for doc_id, text, inside, runs in zip(*(column.to_pylist() for column in batch.columns)):
             words = (text or "").encode().split()
-            first = np.array([run["first"] for run in runs or ()], np.int64)
-            count = np.array([run["count"] for run in runs or ()], np.int64)
-            again = repeated_inside(word_codes(text), window)
-            first, count = np.concatenate((first, again)), np.concatenate((count, np.ones_like(again)))
-            removed = covered(len(words), first, count, window)
+            removed = covered(len(words), inside, runs, window)
             kept = b" ".join(word for word, gone in zip(words, removed.tolist()) if not gone)
             rows.append((doc_id, len(words), int(removed.sum()), kept.decode()))
         yield pa.record_batch(
@@ -127,8 +131,7 @@ def remove_repeated_passages(
     texts = docs.select(
         F.col(id).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text")
     )
-    found = repeated_windows(texts, window).groupBy("id", "version")
-    runs = found.agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    return texts.join(runs, ["id", "version"], "left").select("id", "text", "runs").mapInArrow(
+    marked = mark_documents(texts, word_codes, window, EDGE_WORDS, "passage_marks")
+    return with_runs(marked, repeated_windows(marked, window)).mapInArrow(
         lambda batches: _keep(batches, window), "id long, n_words long, n_removed long, kept string"
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failscope.llm.anchors import anchor_runs, covered, mix, repeated_inside, shared_anchors
+from failscope.llm.anchors import anchor_runs, covered, mark_documents, mix, shared_anchors, with_runs
 from failscope.session import work_folder
 
 ANCHOR_BYTES = 24
@@ -187,17 +187,15 @@ def _sources(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         yield solved()
 
 
-def repeated_strings(docs: DataFrame, window: int) -> DataFrame:
+def repeated_strings(marked: DataFrame, window: int) -> DataFrame:
     """Windows of bytes that start in an earlier document too: (id, version, first, gone), a row for each run.
 
-    `docs` has the columns id, version and text; the version tells different texts of one id
-    apart. `gone` counts from `first`. Equal pieces are merged before they are sorted, each
+    `marked` comes from `mark_documents`; the version tells different texts of one id apart. `gone` counts from `first`. Equal pieces are merged before they are sorted, each
     with its earliest document, so a passage in very many documents is sorted once.
     """
-    spark = docs.sparkSession
+    spark = marked.sparkSession
     path = work_folder(spark, "suffix_pieces")
-    shared = shared_anchors(docs, byte_codes, window, ANCHOR_BYTES)
-    docs.join(shared, "id").select("id", "version", "text", "anchors").mapInArrow(
+    marked.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
         lambda batches: _pieces(batches, window), PIECES_SQL
     ).write.option("compression", "zstd").parquet(path)
     pieces = spark.read.schema(PIECES_SQL).parquet(path)
@@ -215,11 +213,9 @@ def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
         rows = []
-        for doc_id, text, runs in zip(*(column.to_pylist() for column in batch.columns)):
+        for doc_id, text, inside, runs in zip(*(column.to_pylist() for column in batch.columns)):
             raw = np.frombuffer((text or "").encode(), np.uint8)
-            starts = [np.array(run["gone"], np.int64) + run["first"] for run in runs or ()]
-            starts = np.concatenate([*starts, repeated_inside(byte_codes(text), window)])
-            removed = covered(len(raw), starts, np.ones_like(starts), window)
+            removed = covered(len(raw), inside, runs, window)
             spans = np.count_nonzero(np.diff(removed, prepend=False) & removed)
             rows.append((doc_id, len(raw), int(removed.sum()), int(spans), raw[~removed].tobytes()))
         yield pa.record_batch(
@@ -241,8 +237,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 100, id: str = "doc_i
     texts = docs.select(
         F.col(id).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text")
     )
-    found = repeated_strings(texts, window).groupBy("id", "version")
-    runs = found.agg(F.collect_list(F.struct("first", "gone")).alias("runs"))
-    return texts.join(runs, ["id", "version"], "left").select("id", "text", "runs").mapInArrow(
+    marked = mark_documents(texts, byte_codes, window, ANCHOR_BYTES, "string_marks")
+    return with_runs(marked, repeated_strings(marked, window)).mapInArrow(
         lambda batches: _keep(batches, window), "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

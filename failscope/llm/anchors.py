@@ -23,7 +23,7 @@ BASE = 0xD6E8FEB86659FD93
 INVERSE = pow(BASE, -1, 1 << 64)
 BLOCK = 1 << 15  # windows looked at together; their hashes fit a processor's cache
 PLACE = np.uint64((1 << 17) - 1)  # low bits of a hash that give way to its place in the block
-MARKED_SQL = "id long, version long, text string, anchors array<long>, inside array<long>"
+MARKED_SQL = "id long, version long, text string, anchors array<long>, inside array<struct<first:long,count:long>>"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -101,8 +101,8 @@ def anchor_runs(codes: np.ndarray, window: int, size: int) -> Iterator[Runs]:
         )
 
 
-def _repeated_inside(runs: list[Runs]) -> np.ndarray:
-    """Starts of windows that also start earlier in the same sequence.
+def _repeated_inside(runs: list[Runs]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that also start earlier in the same sequence, as stretches (first, count).
 
     Equal windows have equal anchors, so only runs whose anchor comes again are compared.
     """
@@ -110,7 +110,7 @@ def _repeated_inside(runs: list[Runs]) -> np.ndarray:
     _, kind, times = np.unique(anchors, return_inverse=True, return_counts=True)
     again = times[kind] > 1
     if not again.any():
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     starts, hashes, at = [], [], 0
     for part in runs:
         own = np.repeat(again[at : at + len(part.anchor)], part.count)
@@ -121,12 +121,31 @@ def _repeated_inside(runs: list[Runs]) -> np.ndarray:
     starts, hashes = np.concatenate(starts), np.concatenate(hashes)
     later = np.ones(len(starts), bool)
     later[np.unique(hashes, return_index=True)[1]] = False
-    return starts[later]
+    starts = starts[later]
+    cuts = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
+    return starts[cuts], np.diff(cuts, append=len(starts))
 
 
-def _lists(parts: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))
+def lists(sizes: list[int] | np.ndarray, values: pa.Array) -> pa.ListArray:
+    """Lists of the given sizes that hold the values one after another."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), values)
+
+
+def structs(**fields: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+
+
+def together(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Join small record batches to larger ones, since each batch that goes to Spark takes its time."""
+    group, size = [], 0
+    for batch in batches:
+        group.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield from pa.Table.from_batches(group).combine_chunks().to_batches()
+            group, size = [], 0
+    if group:
+        yield from pa.Table.from_batches(group).combine_chunks().to_batches()
 
 
 def mark_documents(
@@ -134,19 +153,23 @@ def mark_documents(
 ) -> DataFrame:
     """A stored copy of `docs` (id, version, text) with what each text says by itself.
 
-    `anchors` are its distinct anchors, `inside` the starts of windows that also start earlier
-    in the same text.
+    `anchors` are its distinct anchors, `inside` stretches (first, count) of windows that also
+    start earlier in the same text.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = np.empty(0, np.uint64)
         for batch in batches:
-            anchors, inside = [nothing], [nothing]
+            anchors, inside = [nothing], [(nothing.view(np.int64),) * 2]
             for text in batch.column(2).to_pylist():
                 runs = list(anchor_runs(codes(text), window, size))
                 anchors.append(np.unique(np.concatenate([part.anchor for part in runs])) if runs else nothing)
-                inside.append(_repeated_inside(runs).view(np.uint64) if runs else nothing)
-            marks = [_lists(parts).slice(1) for parts in (anchors, inside)]
+                inside.append(_repeated_inside(runs) if runs else inside[0])
+            first, count = map(np.concatenate, zip(*inside))
+            marks = [
+                lists([len(part) for part in anchors[1:]], pa.array(np.concatenate(anchors).view(np.int64))),
+                lists([len(part) for part, _ in inside[1:]], structs(first=first, count=count)),
+            ]
             yield pa.record_batch([*batch.columns, *marks], names=[*batch.schema.names, "anchors", "inside"])
 
     spark = docs.sparkSession
@@ -170,15 +193,23 @@ def shared_anchors(marked: DataFrame) -> DataFrame:
 
 
 def with_runs(marked: DataFrame, found: DataFrame) -> DataFrame:
-    """Every marked text with the windows found for it: (id, text, inside, runs)."""
-    runs = found.groupBy("id", "version").agg(F.collect_list(F.struct("first", "gone")).alias("runs"))
+    """Every marked text with the stretches of windows found for it: (id, text, inside, runs)."""
+    runs = found.groupBy("id", "version").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
     return marked.join(runs, ["id", "version"], "left").select("id", "text", "inside", "runs")
 
 
-def covered(size: int, inside: list[int], runs: list[dict] | None, window: int) -> np.ndarray:
-    """Which places of a sequence lie in windows that start at `inside` or are gone from `runs`."""
-    starts = np.array([*inside, *(run["first"] + at for run in runs or () for at in run["gone"])], np.int64)
+def stretches(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The firsts and counts of each row of a column of stretches."""
+    sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    first, count = (values.to_numpy(zero_copy_only=False) for values in column.flatten().flatten())
+    cuts = np.cumsum(sizes)[:-1]
+    return zip(np.split(first, cuts), np.split(count, cuts))
+
+
+def covered(size: int, window: int, *found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which places of a sequence lie in windows of the stretches (first, count)."""
     edges = np.zeros(size + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + window, -1)
+    for first, count in found:
+        np.add.at(edges, first, 1)
+        np.add.at(edges, first + count + window - 1, -1)
     return np.cumsum(edges[:-1]) > 0

@@ -17,7 +17,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failscope.llm.anchors import anchor_runs, covered, mark_documents, shared_anchors, with_runs
+from failscope.llm.anchors import (
+    anchor_runs,
+    covered,
+    lists,
+    mark_documents,
+    shared_anchors,
+    stretches,
+    together,
+    with_runs,
+)
 from failscope.session import work_folder
 
 EDGE_WORDS = 8
@@ -50,64 +59,60 @@ def _steps(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
             wanted = np.array(shared, np.int64).view(np.uint64)
             for runs in anchor_runs(word_codes(text), window, EDGE_WORDS):
                 chosen = np.isin(runs.anchor, wanted)
-                ends = np.concatenate(([0], np.cumsum(runs.count[chosen]))).astype(np.int32)
                 windows = runs.windows[np.repeat(chosen, runs.count)].view(np.int64)
                 yield pa.record_batch(
                     [
                         pa.array(runs.anchor[chosen].view(np.int64)),
                         pa.array(runs.span[chosen].view(np.int64)),
-                        pa.array(np.full(len(ends) - 1, doc_id, np.int64)),
-                        pa.array(np.full(len(ends) - 1, version, np.int64)),
+                        pa.array(np.full(np.count_nonzero(chosen), doc_id, np.int64)),
+                        pa.array(np.full(np.count_nonzero(chosen), version, np.int64)),
                         pa.array(runs.first[chosen]),
                         pa.array(runs.count[chosen]),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(windows)),
+                        lists(runs.count[chosen], pa.array(windows)),
                     ],
                     names=["anchor", "span", "id", "version", "first", "count", "windows"],
                 )
 
 
 def repeated_windows(marked: DataFrame, window: int) -> DataFrame:
-    """Windows that start in an earlier document too: (id, version, first, gone), a row for each stretch.
+    """Windows that start in an earlier document too, as stretches: (id, version, first, count).
 
     `marked` comes from `mark_documents`; a smaller id is earlier, and the version tells
-    different texts of one id apart. `gone` counts from `first`. Equal stretches are merged
-    before their windows are compared, each with its earliest document.
+    different texts of one id apart. Equal steps are merged before their windows are compared,
+    each with its earliest document.
     """
     spark = marked.sparkSession
     path = work_folder(spark, "repeated_paths")
     marked.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
-        lambda batches: _steps(batches, window), STEPS_SQL
+        lambda batches: together(_steps(batches, window)), STEPS_SQL
     ).write.option("compression", "zstd").parquet(path)
     steps = spark.read.schema(STEPS_SQL).parquet(path)
     edges = steps.groupBy("anchor").agg(
         (F.min("span") != F.max("span")).alias("branches"), F.min("id").alias("source")
     )
     places = steps.select("anchor", "span", "id", "version", "first", "count")
-    alike = places.join(edges.filter("not branches"), "anchor").filter("id > source")
-    compact = alike.select("id", "version", "first", F.sequence(F.lit(0), F.col("count").cast("int") - 1).alias("gone"))
+    compact = places.join(edges.filter("not branches"), "anchor").filter("id > source")
     # Around a branching edge, every window has a source of its own.
-    stretches = steps.groupBy("anchor", "span", "windows").agg(F.min("id").alias("source"))
-    branching = stretches.join(edges.filter("branches").select("anchor"), "anchor").select(
+    merged = steps.groupBy("anchor", "span", "windows").agg(F.min("id").alias("source"))
+    branching = merged.join(edges.filter("branches").select("anchor"), "anchor").select(
         "anchor", "span", "source", F.posexplode("windows").alias("at", "window")
     )
     earliest = branching.groupBy("anchor", "window").agg(F.min("source").alias("source"))
-    sources = (
-        branching.drop("source")
-        .join(earliest, ["anchor", "window"])
-        .groupBy("anchor", "span")
-        .agg(F.collect_list(F.struct("at", "source")).alias("sources"))
+    sources = branching.drop("source").join(earliest, ["anchor", "window"]).drop("window")
+    single = places.join(sources, ["anchor", "span"]).filter("id > source")
+    place = (F.col("first") + F.col("at")).alias("first")
+    return compact.select("id", "version", "first", "count").unionByName(
+        single.select("id", "version", place, F.lit(1).cast("long").alias("count"))
     )
-    gone = F.transform(F.filter("sources", lambda s: s["source"] < F.col("id")), lambda s: s["at"])
-    single = places.join(sources, ["anchor", "span"]).select("id", "version", "first", gone.alias("gone"))
-    return compact.unionByName(single.filter("size(gone) > 0"))
 
 
 def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, inside, runs in zip(*(column.to_pylist() for column in batch.columns)):
+        ids, texts, inside, runs = batch.columns
+        for doc_id, text, own, others in zip(ids.to_pylist(), texts.to_pylist(), stretches(inside), stretches(runs)):
             words = (text or "").encode().split()
-            removed = covered(len(words), inside, runs, window)
+            removed = covered(len(words), window, own, others)
             kept = b" ".join(word for word, gone in zip(words, removed.tolist()) if not gone)
             rows.append((doc_id, len(words), int(removed.sum()), kept.decode()))
         yield pa.record_batch(

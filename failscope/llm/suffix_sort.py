@@ -15,11 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failscope.llm.anchors import anchor_runs, covered, mark_documents, mix, shared_anchors, with_runs
+from failscope.llm.anchors import (
+    anchor_runs,
+    covered,
+    lists,
+    mark_documents,
+    mix,
+    shared_anchors,
+    stretches,
+    structs,
+    together,
+    with_runs,
+)
 from failscope.session import work_folder
 
 ANCHOR_BYTES = 24
-ARRAY_BYTES = 4_000_000  # bytes of pieces in one suffix array, more only for a larger group
+ARRAY_BYTES = 1_000_000  # bytes of pieces in one suffix array, more only for a larger group
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 PIECES_SQL = "anchor long, span long, id long, version long, first long, count long, piece binary"
 
@@ -29,27 +40,41 @@ def byte_codes(text: str | None) -> np.ndarray:
     return BYTE_CODES[np.frombuffer((text or "").encode(), np.uint8)]
 
 
+def _packed(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, int]:
+    """For each place the next few symbols as one number, and how many they are."""
+    bits = int(symbols.max()).bit_length()
+    width = min(63 // bits, depth)
+    size = len(symbols) + depth
+    padded = np.concatenate((symbols, np.zeros(depth + width, symbols.dtype))).astype(np.uint64)
+    words = np.zeros(size, np.uint64)
+    for at in range(width):
+        words = (words << np.uint64(bits)) | padded[at : at + size]
+    return words, width
+
+
 def _sort_directly(symbols: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-    """Places in the order of the `depth` symbols from there on, four at a time.
+    """Places in the order of the `depth` symbols from there on, a few at a time.
 
-    After each step only the places that still tie are sorted on.
+    After each step, only groups of places that tied so far and now differ are sorted on.
     """
-    padded = np.concatenate((symbols, np.zeros(depth + 4, symbols.dtype))).astype(np.uint64)
-    words = (padded[:-3] << np.uint64(48)) | (padded[1:-2] << np.uint64(32)) | (padded[2:-1] << np.uint64(16)) | padded[3:]
+    words, width = _packed(symbols, depth)
     order = places[np.argsort(words[places], kind="stable")]
     key = words[order]
     group = np.cumsum(np.concatenate(([0], key[1:] != key[:-1])))
-    for at in range(4, depth, 4):
+    for at in range(width, depth, width):
         same = np.concatenate(([False], group[1:] == group[:-1], [False]))
         tied = np.flatnonzero(same[1:] | same[:-1])
         if not len(tied):
             break
-        key = words[np.minimum(order[tied] + at, len(words) - 1)]
-        by = np.lexsort((key, group[tied]))
+        key, own = words[order[tied] + at], group[tied]
+        differ = np.zeros(int(group[-1]) + 1, bool)
+        differ[own[1:][(own[1:] == own[:-1]) & (key[1:] != key[:-1])]] = True
+        chosen = differ[own]
+        tied, key, own = tied[chosen], key[chosen], own[chosen]
+        by = np.lexsort((key, own))
         order[tied] = order[tied][by]
         key = key[by]
         new = np.zeros(len(order), np.int64)
-        own = group[tied]
         new[tied[1:]] = (own[1:] == own[:-1]) & (key[1:] != key[:-1])
         group = np.cumsum(np.concatenate(([0], group[1:] != group[:-1])) + new)
     return order
@@ -106,10 +131,10 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(symbols: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """Whether each suffix in order shares `depth` symbols with the one before it."""
-    padded = np.concatenate((symbols, np.zeros(depth, symbols.dtype)))
+    words, width = _packed(symbols, depth)
     same = np.arange(1, len(order))
-    for at in range(depth):
-        same = same[padded[order[same] + at] == padded[order[same - 1] + at]]
+    for at in [*range(0, depth - width, width), depth - width]:
+        same = same[words[order[same] + at] == words[order[same - 1] + at]]
     out = np.zeros(len(order), bool)
     out[same] = True
     return out
@@ -121,6 +146,10 @@ def first_sources(pieces: list[bytes], sources: np.ndarray, counts: np.ndarray,
     # Bytes count from 2; every piece ends with 1, which no window includes.
     symbols = np.frombuffer(b"".join(pieces), np.uint8).astype(np.uint16) + 2
     symbols = np.insert(symbols, np.cumsum(lengths), 1)
+    # Numbers without gaps keep the order and need fewer bits.
+    present = np.zeros(258, np.uint16)
+    present[symbols] = 1
+    symbols = np.cumsum(present, dtype=np.uint16)[symbols]
     order = suffix_array(symbols, window)
     owner = np.repeat(np.arange(len(pieces)), lengths + 1)
     starts = np.cumsum(lengths + 1) - lengths - 1
@@ -166,12 +195,16 @@ def _sources(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         anchor, span, source, count, piece = zip(*rows)
         counts = np.array(count)
         first = first_sources(list(piece), np.array(source), counts, window)
-        ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+        # Neighbouring windows of a piece with the same source make one stretch.
+        starts = np.cumsum(counts) - counts
+        cuts = np.union1d(np.flatnonzero(np.diff(first)) + 1, starts)
+        owner = np.searchsorted(starts, cuts, "right") - 1
+        stretch = structs(at=cuts - starts[owner], size=np.diff(cuts, append=len(first)), source=first[cuts])
         return pa.record_batch(
             [
                 pa.array(anchor, pa.int64()),
                 pa.array(span, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(first)),
+                lists(np.bincount(owner, minlength=len(counts)), stretch),
             ],
             names=["anchor", "span", "sources"],
         )
@@ -188,34 +221,36 @@ def _sources(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 
 def repeated_strings(marked: DataFrame, window: int) -> DataFrame:
-    """Windows of bytes that start in an earlier document too: (id, version, first, gone), a row for each run.
+    """Windows of bytes that start in an earlier document too, as stretches: (id, version, first, count).
 
-    `marked` comes from `mark_documents`; the version tells different texts of one id apart. `gone` counts from `first`. Equal pieces are merged before they are sorted, each
-    with its earliest document, so a passage in very many documents is sorted once.
+    `marked` comes from `mark_documents`; the version tells different texts of one id apart.
+    Equal pieces are merged before they are sorted, each with its earliest document, so a
+    passage in very many documents is sorted once.
     """
     spark = marked.sparkSession
     path = work_folder(spark, "suffix_pieces")
     marked.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
-        lambda batches: _pieces(batches, window), PIECES_SQL
+        lambda batches: together(_pieces(batches, window)), PIECES_SQL
     ).write.option("compression", "zstd").parquet(path)
     pieces = spark.read.schema(PIECES_SQL).parquet(path)
     distinct = pieces.groupBy("anchor", "span", "count", "piece").agg(F.min("id").alias("source"))
     ordered = distinct.select("anchor", "span", "source", "count", "piece").repartition("anchor")
     sources = ordered.sortWithinPartitions("anchor").mapInArrow(
-        lambda batches: _sources(batches, window), "anchor long, span long, sources array<long>"
+        lambda batches: _sources(batches, window), "anchor long, span long, sources array<struct<at:long,size:long,source:long>>"
     )
     found = pieces.select("anchor", "span", "id", "version", "first").join(sources, ["anchor", "span"])
-    gone = F.filter(F.transform("sources", lambda s, at: F.when(s < F.col("id"), at)), lambda at: at.isNotNull())
-    return found.select("id", "version", "first", gone.alias("gone")).filter("size(gone) > 0")
+    found = found.select("id", "version", "first", F.inline("sources")).filter("source < id")
+    return found.select("id", "version", (F.col("first") + F.col("at")).alias("first"), F.col("size").alias("count"))
 
 
 def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
         rows = []
-        for doc_id, text, inside, runs in zip(*(column.to_pylist() for column in batch.columns)):
+        ids, texts, inside, runs = batch.columns
+        for doc_id, text, own, others in zip(ids.to_pylist(), texts.to_pylist(), stretches(inside), stretches(runs)):
             raw = np.frombuffer((text or "").encode(), np.uint8)
-            removed = covered(len(raw), inside, runs, window)
+            removed = covered(len(raw), window, own, others)
             spans = np.count_nonzero(np.diff(removed, prepend=False) & removed)
             rows.append((doc_id, len(raw), int(removed.sum()), int(spans), raw[~removed].tobytes()))
         yield pa.record_batch(

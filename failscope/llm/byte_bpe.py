@@ -25,12 +25,14 @@ SPACES = "\t-\r \x85\xa0  -     　"
 # Every split pattern of this family starts a new match where white space follows a
 # non-space, so texts may be cut there without changing any token.
 PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+# Pieces of this kind may follow each other in any order without changing a token.
+WORD_PIECE = re.compile(f"[{SPACES}]+[^{SPACES}]+")
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 REMEMBERED_PIECES = 300_000
 GROUP_CHARACTERS = 1_000_000
-ENCODED_TOGETHER = 5_000  # pieces; the tokenizer returns far more than ids for each
+ENCODED_TOGETHER = 5_000  # pieces; the tokenizer returns far more than their ids
 
 
 def byte_characters() -> list[str]:
@@ -96,6 +98,8 @@ class _Codec:
         special = {t["id"]: t["content"].encode() for t in parsed.get("added_tokens", ())}
         vocabulary = {i: bytes(map(values.__getitem__, t)) for t, i in parsed["model"]["vocab"].items() if i not in special}
         self.bytes_of = vocabulary | special
+        self.sizes = np.zeros(max(self.bytes_of, default=0) + 1, np.int64)
+        self.sizes[list(self.bytes_of)] = [len(token) for token in self.bytes_of.values()]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text. Each distinct piece of a group of texts is encoded once."""
@@ -116,10 +120,22 @@ class _Codec:
         unseen = list(distinct.difference(known))
         for at in range(0, len(unseen), ENCODED_TOGETHER):
             pieces = unseen[at : at + ENCODED_TOGETHER]
-            encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(pieces, encoded))
+            words = [piece for piece in pieces if WORD_PIECE.fullmatch(piece)]
+            known.update(zip(words, self._encode_words(words)))
+            others = [piece for piece in pieces if piece not in known]
+            encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(others, encoded))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in group]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of word pieces, encoded as one text and cut where each piece's bytes end."""
+        [encoded] = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        ends = np.cumsum([len(word.encode()) for word in words], dtype=np.int64)
+        cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
+
     def decode(self, tokens: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(tokens, "<u4").tolist()))
 

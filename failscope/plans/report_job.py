@@ -54,13 +54,13 @@ def check_roles(columns: Sequence[str], roles: Roles) -> tuple[str, ...]:
     present = set(columns)
     missing = [c for c in (roles.suite, roles.status) if c not in present]
     if missing:
-        raise InputError(f"Missing required columns: {', '.join(missing)}")
+        raise InputError(f"the input has no column named {' or '.join(map(repr, missing))}")
     absent = [c for c in roles.messages if c not in present]
     if absent:
-        warnings.warn(f"Missing message column(s): {', '.join(absent)} - continuing without them", stacklevel=2)
+        warnings.warn(f"no messages are taken from {', '.join(map(repr, absent))}: not in the input", stacklevel=2)
     kept = tuple(c for c in roles.messages if c in present)
     if not kept:
-        raise InputError("No valid message columns left after filtering; nothing to summarize.")
+        raise InputError("none of the given message columns is in the input")
     return kept
 
 
@@ -154,15 +154,14 @@ def run_report(
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     for path in paths:
         if not snapshots.exists(spark, path):
-            raise InputError(f"Input file not found: {path}")
+            raise InputError(f"nothing exists at {path}")
     files = read_csv_files(spark, paths)
     if csv_text.parse_files(files).filter(F.col("header").isNotNull()).limit(1).count() == 0:
-        raise InputError(f"Input file is empty: {', '.join(paths)}")
+        raise InputError(f"no header line in {', '.join(paths)}")
     df = read_csv_input(spark, paths, roles)
     kept = check_roles(df.columns, roles)
     bound, names = bind(df, Roles(roles.suite, roles.status, kept), ("file_id", "record_no"))
     c = counters(bound, names)
-    log.info("Filtered %d tests -> %d FAILED/UNSTABLE tests", c["input_rows"], c["failing_rows"])
-    log.info("Processing %d messages from %d tests", c["messages"], c["failing_rows"])
+    log.info("rows read: %(input_rows)d, failing: %(failing_rows)d, messages in them: %(messages)d", c)
     report = summarize(df, Roles(roles.suite, roles.status, kept), n, order=("file_id", "record_no"))
     return write_report(report, output_dir)

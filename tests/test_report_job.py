@@ -60,21 +60,20 @@ def test_counters_are_logged(spark, tmp_dir, caplog):
     with caplog.at_level("INFO", logger="failscope.report"):
         run_report(spark, src, os.path.join(tmp_dir, "out"))
     text = caplog.text
-    assert "Filtered 6 tests -> 5 FAILED/UNSTABLE tests" in text
-    assert "Processing 5 messages from 5 tests" in text
+    assert "rows read: 6, failing: 5, messages in them: 5" in text
 
 
 def test_input_errors(spark, tmp_dir):
-    with pytest.raises(InputError, match="not found"):
+    with pytest.raises(InputError, match="nothing exists at"):
         run_report(spark, os.path.join(tmp_dir, "nope.csv"), tmp_dir)
     empty = _write(os.path.join(tmp_dir, "empty.csv"), "")
-    with pytest.raises(InputError, match="empty"):
+    with pytest.raises(InputError, match="no header line"):
         run_report(spark, empty, tmp_dir)
     no_status = _write(os.path.join(tmp_dir, "ns.csv"), "TEST_SUITE,FAILURE MESSAGE 1\nA,x\n")
     with pytest.raises(InputError, match="EXECUTION RESULT"):
         run_report(spark, no_status, tmp_dir)
     no_msgs = _write(os.path.join(tmp_dir, "nm.csv"), "TEST_SUITE,EXECUTION RESULT\nA,FAILED\n")
-    with pytest.raises(InputError, match="No valid message columns"):
+    with pytest.raises(InputError, match="none of the given message columns"):
         run_report(spark, no_msgs, tmp_dir)
 
 

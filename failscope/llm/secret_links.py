@@ -31,8 +31,9 @@ CREDENTIAL_PARTS = (
     Part("assign", ASSIGNMENT, value=2, least=8),
     Part("access", "AKIA[A-Z0-9]{12,}"),
     Part("hex", "(?<![0-9a-f])[0-9a-f]{32,}"),
-    # Forty base-64 characters are a secret key only beside an access identifier.
-    Part("key", "(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", needs=("access",)),
+    # Forty base-64 characters are a secret key only beside an access identifier. An equals sign
+    # before them assigns them to a name; one after them is padding of a longer value.
+    Part("key", "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", needs=("access",)),
     # An address is part of a credential only beside both an identifier and its secret.
     Part("endpoint", r"https?://[^\s\"'<>]+", needs=("access", "key")),
 )

@@ -31,8 +31,10 @@ from failscope.session import work_folder
 
 ANCHOR_BYTES = 24
 ARRAY_BYTES = 1_000_000  # bytes of pieces in one suffix array, more only for a larger group
+GROUP_BYTES = 200_000  # bytes of different pieces that stay together around one anchor
+CELLS = (16, 4, 1)  # places of the anchor in a window that share a group, once it is split
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
-PIECES_SQL = "anchor long, span long, id long, version long, first long, count long, piece binary"
+PIECES_SQL = "anchor long, span long, id long, version long, first long, count long, place long, piece binary"
 
 
 def byte_codes(text: str | None) -> np.ndarray:
@@ -180,9 +182,10 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
                         pa.array(np.full(len(first), version, np.int64)),
                         pa.array(first),
                         pa.array(count),
+                        pa.array(runs.place[chosen].view(np.int64)),
                         pa.array([raw[a:b] for a, b in zip(first.tolist(), ends.tolist())], pa.binary()),
                     ],
-                    names=["anchor", "span", "id", "version", "first", "count", "piece"],
+                    names=["anchor", "span", "id", "version", "first", "count", "place", "piece"],
                 )
 
 
@@ -220,6 +223,65 @@ def _sources(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         yield solved()
 
 
+def _split(pieces: DataFrame, window: int, cell: int) -> DataFrame:
+    """Pieces cut into groups of fewer texts, in which equal windows still meet.
+
+    Equal windows have their anchor at the same place. Windows whose anchor stands at one of
+    `cell` neighbouring places all hold the same stretch around it, window - cell + 1 bytes
+    long, and only those that agree on this stretch stay together. With cells of one place
+    the stretch is the window, so all pieces of a group are equal.
+    """
+    last = F.col("place") - F.col("count") + 1
+    cells = F.sequence(F.floor(last / cell), F.floor(F.col("place") / cell))
+    cut = pieces.withColumn("cell", F.explode(cells))
+    most = F.least("place", F.col("cell") * cell + cell - 1)
+    cut = cut.withColumns({"at": F.col("place") - most, "size": most - F.greatest(last, F.col("cell") * cell) + 1})
+    shared = F.substring("piece", F.col("place") - F.col("cell") * cell + 1, F.lit(window - cell + 1))
+    cut = cut.select(
+        F.xxhash64("anchor", "cell", shared).alias("anchor"),
+        "id",
+        "version",
+        (F.col("first") + F.col("at")).alias("first"),
+        F.col("size").alias("count"),
+        (F.col("place") - F.col("at")).alias("place"),
+        F.substring("piece", F.col("at") + 1, F.col("size") + window - 1).alias("piece"),
+    )
+    return cut.withColumn("span", F.xxhash64("piece", "place")).selectExpr(*pieces.columns)
+
+
+def anchored_pieces(marked: DataFrame, window: int) -> DataFrame:
+    """The stored bytes around shared anchors, in groups (`anchor`) that hold all equal windows.
+
+    A phrase with very many different surroundings would make a group that grows with the
+    corpus. Groups of more than GROUP_BYTES of different pieces are split until they are smaller.
+    """
+    spark = marked.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = work_folder(spark, name)
+        table.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    pieces = stored(
+        marked.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
+            lambda batches: together(_pieces(batches, window)), PIECES_SQL
+        ),
+        "suffix_pieces",
+    )
+    done = []
+    for cell in CELLS:
+        sizes = pieces.select("anchor", "span", "count").distinct().groupBy("anchor")
+        large = sizes.agg(F.sum(F.col("count") + window - 1).alias("bytes")).filter(F.col("bytes") > GROUP_BYTES)
+        large = stored(large.select("anchor"), "large_anchors")
+        if large.isEmpty():
+            break
+        done.append(pieces.join(large, "anchor", "left_anti"))
+        pieces = stored(_split(pieces.join(large, "anchor", "left_semi"), window, cell), "suffix_pieces")
+    for part in done:
+        pieces = pieces.unionByName(part)
+    return pieces
+
+
 def repeated_strings(marked: DataFrame, window: int) -> DataFrame:
     """Windows of bytes that start in an earlier document too, as stretches: (id, version, first, count).
 
@@ -227,12 +289,7 @@ def repeated_strings(marked: DataFrame, window: int) -> DataFrame:
     Equal pieces are merged before they are sorted, each with its earliest document, so a
     passage in very many documents is sorted once.
     """
-    spark = marked.sparkSession
-    path = work_folder(spark, "suffix_pieces")
-    marked.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
-        lambda batches: together(_pieces(batches, window)), PIECES_SQL
-    ).write.option("compression", "zstd").parquet(path)
-    pieces = spark.read.schema(PIECES_SQL).parquet(path)
+    pieces = anchored_pieces(marked, window)
     distinct = pieces.groupBy("anchor", "span", "count", "piece").agg(F.min("id").alias("source"))
     ordered = distinct.select("anchor", "span", "source", "count", "piece").repartition("anchor")
     sources = ordered.sortWithinPartitions("anchor").mapInArrow(

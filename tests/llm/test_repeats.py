@@ -3,9 +3,12 @@ import random
 
 import numpy as np
 
-from failscope.llm import anchors, queries
-from failscope.llm.anchors import anchor_runs, mix
-from failscope.llm.suffix_sort import common_prefixes, suffix_array
+import pytest
+from pyspark.sql import functions as F
+
+from failscope.llm import anchors, queries, suffix_sort
+from failscope.llm.anchors import anchor_runs, mark_documents, mix
+from failscope.llm.suffix_sort import ANCHOR_BYTES, anchored_pieces, byte_codes, common_prefixes, suffix_array
 
 
 def removed_places(sequences, window):
@@ -85,7 +88,9 @@ def test_suffix_array_agrees_with_sorting():
         assert shared.tolist() == [False, *(a == b and len(a) == 8 for a, b in zip(prefixes, prefixes[1:]))]
 
 
-def test_bytes_agree_with_comparing_all_strings(spark, tmp_path, by_id):
+@pytest.mark.parametrize("group_bytes", [suffix_sort.GROUP_BYTES, 1000, 0])
+def test_bytes_agree_with_comparing_all_strings(spark, tmp_path, by_id, monkeypatch, group_bytes):
+    monkeypatch.setattr(suffix_sort, "GROUP_BYTES", group_bytes)
     rows = write(spark, tmp_path, made_up_texts())
     found = by_id(queries.unrepeated_bytes(spark, str(tmp_path)))
     texts = [(text or "").encode() for _, text in rows]
@@ -107,3 +112,19 @@ def test_different_texts_may_share_an_id(spark, tmp_path):
     size, all_of = len(passage), len(longer)
     expected = [(1, size, 0), (2, 5, 0), (2, all_of, size), (2, all_of, size), (None, size, 0)]
     assert sorted(map(tuple, removed), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("size", [40, 97, 150])
+def test_a_phrase_with_many_surroundings_makes_no_large_group(spark, monkeypatch, size):
+    monkeypatch.setattr(suffix_sort, "GROUP_BYTES", 3000)
+    rng = random.Random(8)
+
+    def letters(count):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=count))
+
+    phrase = letters(size)
+    rows = [(i, 0, letters(120) + phrase + letters(120)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "id long, version long, text string")
+    marked = mark_documents(docs, byte_codes, 100, ANCHOR_BYTES, "string_marks")
+    groups = anchored_pieces(marked, 100).select("anchor", "piece").distinct().groupBy("anchor")
+    assert groups.agg(F.sum(F.length("piece")).alias("bytes")).agg(F.max("bytes")).first()[0] <= 3000

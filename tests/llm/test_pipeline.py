@@ -40,6 +40,30 @@ def test_stages_on_a_small_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == after.count()
 
 
+def test_rows_without_an_id_of_their_own(spark, tmp_path):
+    rng = random.Random(7)
+
+    def prose():
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60))
+
+    leaked = " ".join(f"question{k}" for k in range(12))
+    spark.createDataFrame([(1, leaked)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def after(stage, rows):
+        docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+        return sorted((tuple(r)[:2] for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    a, b, c, d = (prose() for _ in range(4))
+    copies = [(None, a), (None, a), (5, b), (5, b), (7, c), (7, d), (6, d), (None, b)]
+    assert after(corpus_pipeline.keep_one_of_near_duplicates, copies) == sorted([(None, a), (5, b), (7, c), (6, d)], key=str)
+    leaks = [(None, f"{a} {leaked}"), (None, b), (7, f"{c} {leaked}"), (7, d)]
+    assert after(corpus_pipeline.drop_benchmark_leaks, leaks) == sorted([(None, b), (7, d)], key=str)
+    secret = "password = madeup12345"  # made up for this test
+    secrets = [(None, f"{a} {secret}"), (7, f"{secret} {b}"), (7, f"{c} {secret}"), (7, d)]
+    clean = [(i, t.replace(secret, "[SECRET]")) for i, t in secrets]
+    assert after(corpus_pipeline.redact_secrets, secrets) == sorted(clean, key=str)
+
+
 def test_redaction(spark):
     text = "é password=token=abcdef123456 end"  # made up for this test
     docs = spark.createDataFrame([(1, text), (2, "plain"), (3, None)], "doc_id long, text string")

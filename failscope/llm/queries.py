@@ -69,10 +69,13 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document shares with the benchmark, by windows of ten words."""
+    """What every document shares with the benchmark, by windows of ten words.
+
+    `near_items` are the items found with words up to one place off, as after an inserted word.
+    """
     path = work_folder(spark, "positional_index")
     index_documents(read_table(spark, data_dir, "documents")).write.option("compression", "zstd").parquet(path)
-    found = search_index(spark.read.parquet(path), read_table(spark, data_dir, "benchmark"), window=10)
+    found = search_index(spark.read.parquet(path), read_table(spark, data_dir, "benchmark"), window=10, slack=1)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return found.select(
         F.col("id").alias("doc_id"),
@@ -81,6 +84,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         _digest(F.array_join(F.array_sort("items"), ",")).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
+        "near_items",
     )
 
 

@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from failscope.llm import queries
 from failscope.llm.secret_links import find_secrets, redact
 
 
@@ -64,6 +65,21 @@ def test_rows_without_an_id_of_their_own(spark, tmp_path):
     assert after(corpus_pipeline.redact_secrets, secrets) == sorted(clean, key=str)
 
 
+def test_leaks_with_an_inserted_word_are_dropped(spark, tmp_path):
+    words = [f"question{k}" for k in range(12)]
+    items = [(1, " ".join(words)), (None, " ".join(words).replace("question", "other"))]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leak = " ".join(["so", *words[:6], "really", *words[6:], "end"])
+    rows = [(1, leak), (2, leak.replace("question", "other")), (3, " ".join(words[:6])), (4, "plain words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(row["doc_id"] for row in kept) == [3, 4]
+    found = {row["doc_id"]: row for row in queries.benchmark_overlap(spark, str(tmp_path)).collect()}
+    assert [found[i]["near_items"] for i in (1, 2, 3, 4)] == [["1"], [], [], []]
+    assert not any(row["contaminated"] for row in found.values())
+
+
 def test_redaction(spark):
     text = "é password=token=abcdef123456 end"  # made up for this test
     docs = spark.createDataFrame([(1, text), (2, "plain"), (3, None)], "doc_id long, text string")

@@ -83,6 +83,23 @@ def fit_strengths(good: np.ndarray, poor: np.ndarray, pairs: int, penalty: float
     return weights
 
 
+def count_strengths(labelled: DataFrame, weights: np.ndarray, edges: np.ndarray) -> pa.Table:
+    """Good and poor documents, and the least and greatest strength, between each two edges."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        strengths = np.array([text_features(t) for t in texts.to_pylist()]).reshape(-1, len(weights)) @ weights
+        return pa.StructArray.from_arrays([pa.array(np.searchsorted(edges, strengths)), pa.array(strengths)], ["bin", "strength"])
+
+    placed = labelled.select("label", F.arrow_udf(run, "struct<bin:long,strength:double>")("text").alias("at"))
+    counts = placed.groupBy("at.bin").agg(
+        F.count_if(F.col("label") == 1).alias("good"),
+        F.count_if(F.col("label") == 0).alias("poor"),
+        F.min("at.strength").alias("least"),
+        F.max("at.strength").alias("greatest"),
+    )
+    return counts.orderBy("bin").toArrow()
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights of a fitted model and the strength at which documents are cut off."""
@@ -113,20 +130,17 @@ def fit_quality(
 ) -> QualityModel:
     """Learn quality from labelled documents (label 1 good, 0 poor).
 
-    At most `max_labels` labels are used, those with the smallest hash of their id, so the
-    sample does not depend on how rows are stored. Only their features reach the driver.
-    The cut-off is the quantile of the sample's strengths that separates the labels best; among
-    equals, the middle of the gap. Null ids and labels are left out. Without labels of
-    both kinds nothing can be preferred: every document then scores 0.5.
+    The weights are fitted on at most `max_labels` labels, those with the smallest hash of their
+    id, so the sample does not depend on how rows are stored. Only their features reach the driver.
+    The cut-off is the strength that separates all labels best, by their counts between the
+    sample's strengths; among equals, the middle of the gap. Null ids and labels are left out.
+    Without labels of both kinds nothing can be preferred: every document then scores 0.5.
     """
-    chosen = (
-        labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
-        .filter("id is not null and label in (0, 1)")
-        .orderBy(F.xxhash64("id"), "id", "label")
-        .limit(max_labels)
-    )
-    labelled = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    rows = labelled.select("label", features("text").alias("features")).toArrow()
+    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
+    known = known.filter("id is not null and label in (0, 1)")
+    chosen = known.orderBy(F.xxhash64("id"), "id", "label").limit(max_labels)
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "id").select("label", features("text").alias("features")).toArrow()
     values = np.array(rows["features"].to_pylist()).reshape(len(rows), len(text_features("")))
     good = rows["label"].to_numpy() == 1
     if good.all() or not good.any():
@@ -134,12 +148,14 @@ def fit_quality(
     order = np.lexsort((*values.T, good))  # rows arrive in any order; pairs are drawn by position
     values, good = values[order], good[order]
     weights = fit_strengths(values[good], values[~good], pairs)
-    strengths = values @ weights
-    order = np.argsort(strengths, kind="stable")
-    ranked, is_good = strengths[order], good[order]
-    errors = np.concatenate(([0], np.cumsum(is_good))) + np.concatenate((np.cumsum(~is_good[::-1])[::-1], [0]))
-    errors[1:-1][ranked[1:] == ranked[:-1]] = len(ranked) + 1  # ties stay on one side
+    strengths = np.unique(values @ weights)
+    counts = count_strengths(texts.join(known, "id"), weights, (strengths[1:] + strengths[:-1]) / 2)
+    good, poor, least, greatest = (counts[name].to_numpy() for name in ("good", "poor", "least", "greatest"))
+    # Errors of a cut before each bin and after the last: good documents below, poor ones above.
+    errors = np.concatenate(([0], np.cumsum(good))) + np.concatenate((np.cumsum(poor[::-1])[::-1], [0]))
     best = np.flatnonzero(errors == errors.min())
     at = int(best[len(best) // 2])
-    edges = np.concatenate(([ranked[0] - 1], ranked, [ranked[-1] + 1]))
-    return QualityModel(tuple(weights.tolist()), float((edges[at] + edges[at + 1]) / 2), at / len(ranked))
+    below = np.concatenate(([least[0] - 1], greatest))
+    above = np.concatenate((least, [greatest[-1] + 1]))
+    share = float((good + poor)[:at].sum() / (good + poor).sum())
+    return QualityModel(tuple(weights.tolist()), float((below[at] + above[at]) / 2), share)

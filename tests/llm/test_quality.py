@@ -38,6 +38,25 @@ def test_without_labels_of_both_kinds_nothing_is_rejected(spark):
         assert [r[0] for r in docs.select(model.score("text")).collect()] == [0.5, 0.5]
 
 
+def test_the_cut_off_counts_labels_beyond_the_sample(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(800):
+        good = rng.random() < 0.5
+        shouted = rng.gauss(0.35 if good else 0.65, 0.2)
+        words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(60)]
+        rows.append((i, " ".join(w.upper() if rng.random() < shouted else w for w in words), int(good)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").cache()
+    sample = docs.orderBy(F.xxhash64("doc_id")).limit(60)
+    whole, part = fit_quality(docs.drop("quality"), docs, max_labels=60), fit_quality(docs.drop("quality"), sample)
+    assert whole.weights == part.weights
+
+    def errors(model):
+        return docs.filter((model.score("text") >= 0.5) != (F.col("quality") == 1)).count()
+
+    assert errors(whole) < errors(part)
+
+
 def plain_repeats(words, window=8):
     spans = [tuple(words[i : i + window]) for i in range(len(words) - window + 1)]
     covered = set()

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failscope.llm.byte_bpe import ByteBpe, token_count
+from failscope.llm.language_id import fit_languages
 from failscope.llm.pairwise_quality import fit_quality
 from failscope.llm.positional_index import index_documents, search_index
+from failscope.llm.ranked_search import index_words, rank_documents
 from failscope.llm.repeated_paths import remove_repeated_passages
 from failscope.llm.rule_cascade import WEB_TEXT_RULES, first_rejection, plan_cascade
 from failscope.llm.secret_links import find_secrets
@@ -171,3 +173,28 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & F.col("rejected_by").isNull()).alias("kept"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents.
+
+    `sure` is false where another language would compress the text nearly as well.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = fit_languages(docs.filter(~held_out)).predict("text")
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id",
+        "held_out",
+        F.coalesce("found.nearest", F.lit("und")).alias("lang_pred"),
+        "found.score",
+        F.col("found.language").isNotNull().alias("sure"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, by their words."""
+    path = work_folder(spark, "word_index")
+    index_words(read_table(spark, data_dir, "documents")).write.option("compression", "zstd").parquet(path)
+    best = rank_documents(spark.read.parquet(path), read_table(spark, data_dir, "benchmark"), k=20)
+    return best.select(F.col("search").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

@@ -21,6 +21,7 @@ from failscope.llm.rule_cascade import WEB_TEXT_RULES, first_rejection, plan_cas
 from failscope.llm.secret_links import find_secrets
 from failscope.llm.simhash import near_duplicates
 from failscope.llm.suffix_sort import remove_repeated_strings
+from failscope.llm.token_alignment import TokenAligner, score_links
 from failscope.llm.token_planes import read_token_files, write_token_files
 from failscope.llm.url_rules import ADVERTISING_RULES, judge_urls, prefix_rule
 from failscope.session import work_folder
@@ -198,3 +199,20 @@ def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     index_words(read_table(spark, data_dir, "documents")).write.option("compression", "zstd").parquet(path)
     best = rank_documents(spark.read.parquet(path), read_table(spark, data_dir, "benchmark"), k=20)
     return best.select(F.col("search").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level tokens and word pieces line up."""
+    aligner = TokenAligner.from_files(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    path = work_folder(spark, "token_links")
+    aligner.write_links(read_table(spark, data_dir, "documents"), path)
+    return score_links(spark, path).select(
+        F.col("id").alias("doc_id"),
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        F.col("n_groups").alias("n_links"),
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -28,41 +29,45 @@ CHUNK_LINKS = 4_000_000
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
-def shared_ends(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
-    """Where in two ascending lists the same numbers stand; both lists have the same last number.
+def shared_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in two ascending arrays that hold the same numbers; both arrays have the same last number.
 
-    Stretches in which the lists agree place by place are jumped in steps that double while they
-    hold and halve where they don't. Between stretches the lists are advanced one by one.
+    Stretches in which the arrays agree place by place are jumped, in probes that double while they
+    hold. Between stretches the arrays are advanced one by one.
     """
-    at_first: list[int] = []
-    at_second: list[int] = []
-    i, j, size = 0, 0, len(first)
+    begins: list[int] = []
+    shifts: list[int] = []
+    lengths: list[int] = []
+    one, other = first.tolist(), second.tolist()
+    i, shift, size, room = 0, 0, len(first), len(second)
     while i < size:
-        if first[i] == second[j]:
-            begin, shift, step = i, j - i, 1
-            i += 1
-            while step:
-                if i + step <= size and first[i : i + step] == second[i + shift : i + shift + step]:
-                    i += step
-                    step *= 2
-                else:
-                    step //= 2
-            at_first += range(begin, i)
-            at_second += range(begin + shift, i + shift)
+        begin, probe = i, 32
+        while i < size:
+            end = min(i + probe, size, room - shift)
+            differs = first[i:end] != second[i + shift : end + shift]
+            at = int(differs.argmax())
+            if differs[at]:
+                i += at
+                break
+            i, probe = end, 2 * probe
+        begins.append(begin)
+        shifts.append(shift)
+        lengths.append(i - begin)
+        if i < size:
             j = i + shift
-        else:
-            a, b = first[i], second[j]
+            a, b = one[i], other[j]
             while a != b:
                 if a < b:
                     i += 1
-                    a = first[i]
+                    a = one[i]
                 else:
                     j += 1
-                    b = second[j]
-            at_first.append(i)
-            at_second.append(j)
-            i, j = i + 1, j + 1
-    return at_first, at_second
+                    b = other[j]
+            shift = j - i
+    count = np.array(lengths, np.int64)
+    before = np.cumsum(count) - count
+    places = np.arange(count.sum()) + np.repeat(np.array(begins, np.int64) - before, count)
+    return places, places + np.repeat(np.array(shifts, np.int64), count)
 
 
 @dataclass
@@ -91,7 +96,7 @@ class _Aligner:
         ]
         self.sizes = np.array([len(piece) for piece in self.bytes_of])
         size = max(len(self.codec.sizes), len(names))
-        self.spelled = [f"{i}{mark}" for mark in ",|;" for i in range(size)]
+        self.spelled = np.array([f"{i}{mark}" for mark in ",|;" for i in range(size)], bytes)
 
     def align(self, texts: list[str | None]) -> Iterator[_Alignment]:
         """The alignment of each text, with groups of texts encoded together."""
@@ -107,28 +112,29 @@ class _Aligner:
 
     def _align(self, text: str, packed: bytes, ids: list[int]) -> _Alignment:
         raw = b" " + text.encode()
-        if not text or b"".join(map(self.bytes_of.__getitem__, ids)) != raw or self.codec.decode(packed) != raw:
+        if not text or b"".join(map(self.bytes_of.__getitem__, ids)) != raw:
             return NOTHING
         first, second = np.frombuffer(packed, "<u4").astype(np.int64), np.array(ids, np.int64)
-        ends = np.cumsum(self.codec.sizes[first]).tolist(), np.cumsum(self.sizes[second]).tolist()
-        return _Alignment(first, second, *(np.array(last, np.int64) for last in shared_ends(*ends)))
+        ends = np.cumsum(self.codec.sizes[first]), np.cumsum(self.sizes[second])
+        # A byte-level tokenizer changes a text only by leaving out bytes that its vocabulary lacks.
+        if not len(first) or ends[0][-1] != len(raw):
+            return NOTHING
+        return _Alignment(first, second, *shared_ends(*ends))
 
-    def spell(self, found: _Alignment) -> str:
+    def spell(self, found: _Alignment) -> bytes:
         """Groups as text: ids joined by commas, the two sides by a bar, groups by semicolons."""
         if not len(found.first):
-            return ""
+            return b""
         marks = len(self.spelled) // 3
         first, second = found.first.copy(), found.second.copy()
         first[found.first_last] += marks
         second[found.second_last] += 2 * marks
         # Each token stands after the tokens of its own side and those of the other side before it.
-        group_of_first = np.searchsorted(found.first_last, np.arange(len(first)))
-        group_of_second = np.searchsorted(found.second_last, np.arange(len(second)))
-        before = np.concatenate(([0], found.second_last + 1))
+        sizes = [np.diff(last, prepend=-1) for last in (found.first_last, found.second_last)]
         out = np.empty(len(first) + len(second), np.int64)
-        out[np.arange(len(first)) + before[group_of_first]] = first
-        out[np.arange(len(second)) + found.first_last[group_of_second] + 1] = second
-        return "".join(map(self.spelled.__getitem__, out.tolist()))[:-1]
+        out[np.arange(len(first)) + np.repeat(found.second_last + 1 - sizes[1], sizes[0])] = first
+        out[np.arange(len(second)) + np.repeat(found.first_last + 1, sizes[1])] = second
+        return self.spelled[out].tobytes().translate(None, b"\0")[:-1]  # shorter numbers are filled up with zero bytes
 
 
 @lru_cache(maxsize=1)
@@ -198,7 +204,8 @@ class TokenAligner:
         chunk, rows, links, size = TaskContext.get().partitionId() << 32, [], [], 0
 
         def packed() -> Iterator[pa.RecordBatch]:
-            pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+            places, pairs = pd.factorize(np.concatenate(links))
+            counts = np.bincount(places, minlength=len(pairs))
             cuts = np.cumsum([len(own) for own in links])[:-1]
             for at, own in enumerate(np.split(places.astype("<u4"), cuts)):
                 rows[at] += (own.tobytes(), None, None)
@@ -211,7 +218,7 @@ class TokenAligner:
             for doc_id, found in zip(batch.column(0).to_pylist(), aligner.align(batch.column(1).to_pylist())):
                 own = found.first[found.first_last] << 32 | found.second[found.second_last]
                 groups = aligner.spell(found)
-                digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                digest = hashlib.sha256(groups).hexdigest() if groups else ""
                 rows.append((chunk, doc_id, len(found.first), len(found.second), len(own), digest))
                 links.append(own)
                 size += len(own)

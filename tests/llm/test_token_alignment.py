@@ -3,6 +3,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -76,13 +77,17 @@ def test_groups_hold_the_ids_of_both_sides(spark):
 
 
 def test_shared_ends_of_random_lists():
+    def found(*sides):
+        return tuple(places.tolist() for places in shared_ends(*(np.array(side, int) for side in sides)))
+
     rng = random.Random(1)
     for share in (0.1, 0.5, 0.9, 0.999):
         cuts = [sorted({n for n in range(1, 3000) if rng.random() < share} | {3000}) for _ in range(2)]
         common = sorted(set(cuts[0]) & set(cuts[1]))
-        assert shared_ends(*cuts) == tuple([side.index(n) for n in common] for side in cuts)
-        assert shared_ends(cuts[0], cuts[0]) == (list(range(len(cuts[0]))),) * 2
-    assert shared_ends([], []) == ([], [])
+        assert found(*cuts) == tuple([side.index(n) for n in common] for side in cuts)
+        assert found(cuts[0], cuts[0]) == (list(range(len(cuts[0]))),) * 2
+    assert found([], []) == ([], [])
+    assert found([3, 5], [5]) == ([1], [0]) and found([5], [1, 2, 5]) == ([0], [2])
 
 
 def test_repeated_and_missing_ids_and_empty_table(spark, empty_corpus, tmp_dir):

@@ -11,7 +11,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -30,7 +30,7 @@ WORD_PIECE = re.compile(f"[{SPACES}]+[^{SPACES}]+")
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-REMEMBERED_PIECES = 300_000
+REMEMBERED_CHARACTERS = 4_000_000
 GROUP_CHARACTERS = 1_000_000
 ENCODED_TOGETHER = 5_000  # pieces; the tokenizer returns far more than their ids
 
@@ -93,6 +93,7 @@ class _Codec:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.remembered = 0  # characters in `known`
         values = {character: byte for byte, character in enumerate(byte_characters())}
         parsed = json.loads(definition)
         special = {t["id"]: t["content"].encode() for t in parsed.get("added_tokens", ())}
@@ -101,23 +102,25 @@ class _Codec:
         self.sizes = np.zeros(max(self.bytes_of, default=0) + 1, np.int64)
         self.sizes[list(self.bytes_of)] = [len(token) for token in self.bytes_of.values()]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed ids of each text. Each distinct piece of a group of texts is encoded once."""
-        out, group, size = [], [], 0
+        group, size = [], 0
         for text in texts:
             group.append(PIECE.findall(text))
             size += len(text)
             if size > GROUP_CHARACTERS:
-                out += self._encode_pieces(group)
+                yield from self._encode_pieces(group)
                 group, size = [], 0
-        return out + self._encode_pieces(group)
+        yield from self._encode_pieces(group)
 
     def _encode_pieces(self, group: list[list[str]]) -> list[bytes]:
         known = self.known
         distinct = set().union(*group)
-        if len(known) > REMEMBERED_PIECES:
+        if self.remembered > REMEMBERED_CHARACTERS:
             known.clear()
+            self.remembered = 0
         unseen = list(distinct.difference(known))
+        self.remembered += sum(map(len, unseen))
         for at in range(0, len(unseen), ENCODED_TOGETHER):
             pieces = unseen[at : at + ENCODED_TOGETHER]
             words = [piece for piece in pieces if WORD_PIECE.fullmatch(piece)]
@@ -176,6 +179,10 @@ class ByteBpe:
         with open(path, "rb") as file:
             return ByteBpe(tokenizer_from_ranks(file.read(), pattern))
 
+    def codec(self) -> _Codec:
+        """The tokenizer at work, for functions that run inside a task."""
+        return _codec(self.definition)
+
     def _column(self, apply: Callable[..., list], kind: pa.DataType, returns: str) -> Callable[..., Column]:
         definition = self.definition
 
@@ -186,7 +193,7 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """Packed token ids of a text column."""
-        return self._column(lambda codec, texts: codec.encode([t or "" for t in texts]), pa.binary(), "binary")(text)
+        return self._column(lambda codec, texts: list(codec.encode(t or "" for t in texts)), pa.binary(), "binary")(text)
 
     def decode(self, tokens: Column | str) -> Column:
         """The bytes that packed token ids stand for."""

@@ -83,19 +83,30 @@ def fit_strengths(good: np.ndarray, poor: np.ndarray, pairs: int, penalty: float
     return weights
 
 
-def count_strengths(labelled: DataFrame, weights: np.ndarray, edges: np.ndarray) -> pa.Table:
-    """Good and poor documents, and the least and greatest strength, between each two edges."""
+def strength(text: Column | str, weights: np.ndarray) -> Column:
+    """Strength of a text column: the weighted sum of its features."""
 
     def run(texts: pa.Array) -> pa.Array:
-        strengths = np.array([text_features(t) for t in texts.to_pylist()]).reshape(-1, len(weights)) @ weights
-        return pa.StructArray.from_arrays([pa.array(np.searchsorted(edges, strengths)), pa.array(strengths)], ["bin", "strength"])
+        return pa.array(np.array([text_features(t) for t in texts.to_pylist()]).reshape(-1, len(weights)) @ weights)
 
-    placed = labelled.select("label", F.arrow_udf(run, "struct<bin:long,strength:double>")("text").alias("at"))
-    counts = placed.groupBy("at.bin").agg(
+    return F.arrow_udf(run, "double")(text)
+
+
+def count_strengths(labelled: DataFrame, edges: np.ndarray) -> pa.Table:
+    """Good and poor documents, and the least and greatest strength, between each two edges.
+
+    `labelled` has one row (strength, label) for each label.
+    """
+
+    def run(strengths: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(edges, strengths.to_numpy(zero_copy_only=False)))
+
+    placed = labelled.select("label", "strength", F.arrow_udf(run, "long")("strength").alias("bin"))
+    counts = placed.groupBy("bin").agg(
         F.count_if(F.col("label") == 1).alias("good"),
         F.count_if(F.col("label") == 0).alias("poor"),
-        F.min("at.strength").alias("least"),
-        F.max("at.strength").alias("greatest"),
+        F.min("strength").alias("least"),
+        F.max("strength").alias("greatest"),
     )
     return counts.orderBy("bin").toArrow()
 
@@ -110,13 +121,7 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """Quality between 0 and 1 of a text column; the cut-off strength scores 0.5."""
-        weights, cut = np.array(self.weights), self.cut
-
-        def run(texts: pa.Array) -> pa.Array:
-            rows = np.array([text_features(t) for t in texts.to_pylist()]).reshape(-1, len(weights))
-            return pa.array(1 / (1 + np.exp(-np.clip(rows @ weights - cut, -500, 500))))
-
-        return F.arrow_udf(run, "double")(text)
+        return 1 / (1 + F.exp(self.cut - strength(text, np.array(self.weights))))
 
 
 def fit_quality(
@@ -149,7 +154,9 @@ def fit_quality(
     values, good = values[order], good[order]
     weights = fit_strengths(values[good], values[~good], pairs)
     strengths = np.unique(values @ weights)
-    counts = count_strengths(texts.join(known, "id"), weights, (strengths[1:] + strengths[:-1]) / 2)
+    # Every document is measured before the join, so that only numbers are shuffled, not texts.
+    measured = texts.select("id", strength("text", weights).alias("strength")).join(known, "id")
+    counts = count_strengths(measured, (strengths[1:] + strengths[:-1]) / 2)
     good, poor, least, greatest = (counts[name].to_numpy() for name in ("good", "poor", "least", "greatest"))
     # Errors of a cut before each bin and after the last: good documents below, poor ones above.
     errors = np.concatenate(([0], np.cumsum(good))) + np.concatenate((np.cumsum(poor[::-1])[::-1], [0]))

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 # Lower-cases A-Z and turns all ASCII characters but letters and digits into spaces. Bytes of
 # other characters stay, so words also hold every character beyond ASCII.
 FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-SEGMENT_WORDS = 1_000_000
+SEGMENT_WORDS = 500_000
 ITEM_BLOCK_BYTES = 16_000_000
-CANDIDATES = 2_000_000  # places looked at together
+CANDIDATES = 500_000  # places looked at together
 INDEX_SQL = (
     "doc_ids array<long>, ends array<long>, terms array<binary>, term_ends array<long>, places binary"
 )

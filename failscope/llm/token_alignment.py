@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from failscope.llm.byte_bpe import ByteBpe, _codec
+from failscope.llm.byte_bpe import ByteBpe
 
 GROUP_CHARACTERS = 1_000_000
 CHUNK_LINKS = 4_000_000
@@ -86,8 +86,8 @@ NOTHING = _Alignment(*(np.empty(0, np.int64) for _ in range(4)))
 class _Aligner:
     """Both tokenizers in one Python worker."""
 
-    def __init__(self, definition: str, model: bytes):
-        self.codec = _codec(definition)
+    def __init__(self, first: ByteBpe, model: bytes):
+        self.codec = first.codec()
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
         self.bytes_of = [
@@ -138,8 +138,8 @@ class _Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(definition: str, model: bytes) -> _Aligner:
-    return _Aligner(definition, model)
+def _aligner(first: ByteBpe, model: bytes) -> _Aligner:
+    return _Aligner(first, model)
 
 
 CHUNKS = pa.schema(
@@ -181,7 +181,7 @@ class TokenAligner:
 
     def groups(self, text: Column | str) -> Column:
         """The groups of a text column, each with the ids of both tokenizers."""
-        definition, model = self.first.definition, self.model
+        first, model = self.first, self.model
 
         def listed(found: _Alignment) -> list[dict]:
             cuts = [np.concatenate(([0], last + 1)).tolist() for last in (found.first_last, found.second_last)]
@@ -194,13 +194,13 @@ class TokenAligner:
         kind = pa.list_(pa.struct([("first", ids), ("second", ids)]))
 
         def run(texts: pa.Array) -> pa.Array:
-            return pa.array([listed(found) for found in _aligner(definition, model).align(texts.to_pylist())], kind)
+            return pa.array([listed(found) for found in _aligner(first, model).align(texts.to_pylist())], kind)
 
         return F.arrow_udf(run, "array<struct<first:array<int>,second:array<int>>>")(text)
 
     def _align_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One task's documents, in chunks that each list their different pairs of ids once."""
-        aligner = _aligner(self.first.definition, self.model)
+        aligner = _aligner(self.first, self.model)
         chunk, rows, links, size = TaskContext.get().partitionId() << 32, [], [], 0
 
         def packed() -> Iterator[pa.RecordBatch]:

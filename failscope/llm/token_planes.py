@@ -64,8 +64,9 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.empty(0, "<u4")
 
 
-def _pack(batches: Iterator[pa.RecordBatch], end: bytes) -> Iterator[pa.RecordBatch]:
-    """Chunks of one task's documents, which come as id and packed tokens."""
+def _pack(batches: Iterator[pa.RecordBatch], tokenizer: ByteBpe, end: bytes) -> Iterator[pa.RecordBatch]:
+    """Chunks of one task's documents, which come as id and text."""
+    codec = tokenizer.codec()
     shard, chunk, start = TaskContext.get().partitionId(), 0, 0
     doc_ids: list[int | None] = []
     tokens: list[bytes] = []
@@ -78,7 +79,8 @@ def _pack(batches: Iterator[pa.RecordBatch], end: bytes) -> Iterator[pa.RecordBa
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, FORMAT)], schema=FORMAT)
 
     for batch in batches:
-        for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        texts = (text or "" for text in batch.column(1).to_pylist())
+        for doc_id, ids in zip(batch.column(0).to_pylist(), codec.encode(texts)):
             doc_ids.append(doc_id)
             tokens.append(ids + end)
             size += len(tokens[-1]) // ID_BYTES
@@ -103,8 +105,7 @@ def write_token_files(
         .sortWithinPartitions("id", "text")
     )
     end = np.array([end_id], "<u4").tobytes()
-    encoded = ordered.select("id", tokenizer.encode("text").alias("tokens"))
-    chunks = encoded.mapInArrow(lambda batches: _pack(batches, end), FORMAT_SQL)
+    chunks = ordered.mapInArrow(lambda batches: _pack(batches, tokenizer, end), FORMAT_SQL)
     chunks.write.option("compression", "none").parquet(path)
 
 

@@ -70,7 +70,7 @@ def test_groups_hold_the_ids_of_both_sides(spark):
     aligner = TokenAligner.from_files(*map(queries.tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model")))
     rows = spark.createDataFrame([("naïve lamps",), (None,), ("",)], "text string")
     first, *empty = [row["groups"] for row in rows.select(aligner.groups("text").alias("groups")).collect()]
-    codec = token_alignment._codec(aligner.first.definition)
+    codec = aligner.first.codec()
     assert b"".join(codec.bytes_of[i] for group in first for i in group["first"]) == " naïve lamps".encode()
     assert all(group["first"] and group["second"] for group in first)
     assert empty == [[], []]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 # Lower-cases A-Z and turns all ASCII characters but letters and digits into spaces. Bytes of
 # other characters stay, so words also hold every character beyond ASCII.
 FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # the same words as a pattern
 SEGMENT_WORDS = 500_000
 ITEM_BLOCK_BYTES = 16_000_000
 CANDIDATES = 500_000  # places looked at together
@@ -119,10 +120,10 @@ def find_passages(
     """
     known = {term: number for number, term in enumerate(terms)}
     local = np.array([known.get(term, -1) for term in passages.terms] + [-1], np.int64)
-    starts = np.concatenate(([0], term_ends[:-1])).astype(np.int64)
+    starts = np.concatenate(([0], term_ends))[:-1].astype(np.int64)
     codes = local[passages.codes]
     filled = passages.codes >= 0
-    counts = np.where(codes >= 0, (term_ends - starts)[codes], 0)
+    counts = np.append(term_ends - starts, 0)[codes]  # -1, a term that the segment lacks, has none
     counts = np.where(filled, counts, np.iinfo(np.int64).max)
     rarest_first = np.argsort(counts, axis=1, kind="stable")
     fewest = counts.min(axis=1)

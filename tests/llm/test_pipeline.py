@@ -85,3 +85,25 @@ def test_redaction(spark):
     docs = spark.createDataFrame([(1, text), (2, "plain"), (3, None)], "doc_id long, text string")
     joined = docs.join(find_secrets(docs).withColumnRenamed("id", "doc_id"), "doc_id").orderBy("doc_id")
     assert [r[0] for r in joined.select(redact("text", "secrets")).collect()] == ["é [SECRET] end", "plain", None]
+
+
+def test_clashing_columns_and_missing_counts(spark, tmp_path):
+    leaked = " ".join(f"question{k}" for k in range(12))
+    items = [(1, leaked), (2, "zebra")]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "a zebra ran past the quiet river", "x", 7), (2, f"and {leaked}", "y", 8), (3, None, "z", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Row_Number string, __row int")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == [rows[0], rows[2]]  # one word is no leak
+    assert sorted(map(tuple, corpus_pipeline.redact_secrets(spark, docs, str(tmp_path)).collect())) == rows
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).columns == docs.columns
+
+
+def test_empty_tables(spark, tmp_path):
+    for name, schema in (
+        ("documents", "doc_id long, text string, lang string, source string, n_chars int"),
+        ("labels", "doc_id long, quality int, toxic int"),
+        ("benchmark", "item_id int, text string"),
+    ):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

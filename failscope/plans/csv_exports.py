@@ -31,18 +31,6 @@ def parsed_uploads(files: DataFrame) -> DataFrame:
     return csv_text.parse_files(files.select(*FILE_KEYS, "body"))
 
 
-def read_csv_files(spark: SparkSession, paths) -> DataFrame:
-    """CSV files on any Spark-readable store as (file_id, file_name, body) rows.
-
-    Each file is read whole, so quoted line breaks never straddle a split;
-    ``file_id`` is a stable hash of the path.
-    """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
-    )
-    return raw.select(F.xxhash64("file_name").alias("file_id"), "file_name", "body")
-
-
 def validate(parsed: DataFrame) -> DataFrame:
     """Outcome and counts per file; see ``csv_text.file_checks``."""
     return csv_text.file_checks(parsed).select(
@@ -210,12 +198,15 @@ def _committed_batches(spark: SparkSession, path: str) -> list[int]:
     return out
 
 
+STORE_COLUMNS = "file_id long, record_no long, " + "".join(f"{c} string, " for c, _ in csv_text.EXPORT_COLUMNS) + "file_name string"
+
+
 def read_loaded(spark: SparkSession, root: str) -> DataFrame:
-    """The executions store: rows of committed batches only."""
+    """The executions store: rows of committed batches only, none if nothing was loaded."""
     root = root.rstrip("/")
     batches = _committed_batches(spark, f"{root}/loaded")
     paths = [f"{root}/rows/batch={b}" for b in sorted(batches)]
-    return spark.read.parquet(*paths) if paths else None
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], STORE_COLUMNS)
 
 
 def csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from failscope.functions.text import is_failing, message_value
 from failscope.operators.report import label_report, suite_report
-from failscope.plans.csv_exports import read_csv_files
-from failscope.sources import csv_text, snapshots
+from failscope.sources import csv_ranges, snapshots
 from failscope.sources.tables import null_tokens
 
 log = logging.getLogger("failscope.report")
@@ -64,40 +64,61 @@ def check_roles(columns: Sequence[str], roles: Roles) -> tuple[str, ...]:
     return kept
 
 
+ROW_ORDER = ("row_file", "row_range", "row_no")
+
+
+def with_row_order(df: DataFrame) -> DataFrame:
+    """Add columns that order rows as they are stored: by file, place in the file, and row.
+
+    They replace columns of these names. Rows of a table that isn't read from files are ordered as Spark holds them.
+    """
+    try:
+        place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
+        df.select(*place)
+    except AnalysisException:
+        place = [F.lit(""), F.lit(0).cast("long")]
+    # Within a range of a file, one task numbers all rows in order.
+    return df.withColumns(dict(zip(ROW_ORDER, [*place, F.monotonically_increasing_id()])))
+
+
 def bind(df: DataFrame, roles: Roles, order: Sequence[str]) -> tuple[DataFrame, tuple[str, ...]]:
     """Select the role columns under fixed names: ``suite``, ``status``, ``m1``.. and ``order``."""
     kept = check_roles(df.columns, roles)
-    cols = [F.col(f"`{roles.suite}`").alias("suite"), F.col(f"`{roles.status}`").alias("status")]
     names = tuple(f"m{i}" for i in range(1, len(kept) + 1))
-    cols += [F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(kept, names)]
-    cols += [F.col(f"`{c}`") for c in order]
-    bound = df.select(*cols)
-    return null_tokens(bound, ("suite", "status", *names)), names
+    places = [F.col(f"`{c}`").alias(f"order{i}") for i, c in enumerate(order)]
+    cells = [F.col(f"`{c}`").cast("string").alias(n) for c, n in zip((roles.suite, roles.status, *kept), ("suite", "status", *names))]
+    return null_tokens(df.select(*cells, *places), ("suite", "status", *names)), names
 
 
-def counters(bound: DataFrame, messages: Sequence[str]) -> dict:
-    """Rows read, failing rows kept and messages processed, in one aggregation."""
+def counters(messages: Sequence[str]) -> list[Column]:
+    """Rows read, failing rows kept and messages processed, as aggregates over a bound input."""
     fail = is_failing("status")
     n_msg = sum(F.when(fail & message_value(m).isNotNull(), 1).otherwise(0) for m in messages)
-    row = bound.agg(
+    return [
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(fail).alias("failing_rows"),
         F.coalesce(F.sum(n_msg), F.lit(0)).cast("long").alias("messages"),
-    ).first()
-    return row.asDict()
+    ]
 
 
-def summarize(df: DataFrame, roles: Roles = Roles(), n: int = 5, order: Sequence[str] = ()) -> DataFrame:
+def summarize(
+    df: DataFrame, roles: Roles = Roles(), n: int = 5, order: Sequence[str] = (), counts: Observation | None = None
+) -> DataFrame:
     """The labelled report of any DataFrame holding the role columns.
 
-    ``order`` names columns that give the input's row order (for example a
-    file and a record number); the example message of a signature is the
-    first one by message column, then by that order.
+    The example message of a signature is the first one by message column, then by row. ``order``
+    names columns that give the order of rows; without them it is the order in which they are
+    stored. ``counts`` receives the job's counters from the same pass once the report is computed.
     """
     if n < 0:
         raise InputError("the number of top errors must be at least 0")
+    if not order:
+        df, order = with_row_order(df), ROW_ORDER
     bound, names = bind(df, roles, order)
-    report = suite_report(bound, keys=("suite",), n=n, order=tuple(order), messages=names, status="status")
+    if counts:
+        bound = bound.observe(counts, *counters(names))
+    places = tuple(f"order{i}" for i in range(len(order)))
+    report = suite_report(bound, keys=("suite",), n=n, order=places, messages=names, status="status")
     return label_report(report, "suite", n)
 
 
@@ -121,22 +142,30 @@ def write_report(report: DataFrame, output_dir: str) -> str:
     return path
 
 
-def read_csv_input(spark: SparkSession, paths, roles: Roles) -> DataFrame:
-    """Records of CSV files bound to their header names, with ``file_id`` and ``record_no``.
+def read_csv_input(spark: SparkSession, paths: Sequence[str], roles: Roles) -> tuple[DataFrame, DataFrame]:
+    """Kept and rejected records of CSV files of any size, checked file by file.
 
-    Every header column referenced by ``roles`` becomes a column of that name;
-    records with more fields than their header are skipped, short ones padded
-    with nulls, empty fields and missing-value words are null.
+    A path without a file, a file that can't be read, one without a header line and one whose
+    header lacks the suite or status column are errors that name it. Message columns that no
+    file has are left out with a warning. See ``csv_ranges.load_records`` for the columns.
     """
-    files = read_csv_files(spark, paths)
-    parsed = csv_text.parse_files(files)
-    wanted = [roles.suite, roles.status, *roles.messages]
-    has_header = F.col("header").isNotNull()
-    recs = csv_text.record_rows(parsed, ["file_id"], has_header)
-    bound = csv_text.bind_columns(recs, ["file_id"], [(c, c) for c in wanted])
-    present = parsed.select(F.explode("header").alias("name")).filter(F.col("name").isin(*wanted))
-    names = {r.name for r in present.distinct().collect()}
-    return bound.select("file_id", "record_no", *[F.col(f"`{c}`") for c in wanted if c in names])
+    for path in paths:
+        if not snapshots.exists(spark, path):
+            raise InputError(f"nothing exists at {path}")
+    try:
+        files = csv_ranges.scan_files(spark, paths)
+    except PySparkException as e:
+        raise InputError(f"can't read {', '.join(paths)}: {e}") from e
+    for file, header in sorted(files.headers.items()):
+        if header is None:
+            raise InputError(f"no header line in {file}")
+        if missing := [c for c in (roles.suite, roles.status) if c not in header]:
+            raise InputError(f"{file} has no column named {' or '.join(map(repr, missing))}")
+    if not files.headers:
+        raise InputError(f"no files in {', '.join(paths)}")
+    present = set().union(*files.headers.values())
+    kept = check_roles(present, roles)
+    return csv_ranges.load_records(spark, files, list(dict.fromkeys((roles.suite, roles.status, *kept))))
 
 
 def run_report(
@@ -148,20 +177,15 @@ def run_report(
 ) -> str:
     """Run the whole job over CSV file paths and write the report; returns its folder.
 
-    A path that does not exist and an input with no header line are errors
-    of their own, reported before any column check.
+    All files make one report. Examples come from the first record by file name and position. The
+    files are parsed once, whatever their size; rejected records are counted in the log.
     """
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
-    for path in paths:
-        if not snapshots.exists(spark, path):
-            raise InputError(f"nothing exists at {path}")
-    files = read_csv_files(spark, paths)
-    if csv_text.parse_files(files).filter(F.col("header").isNotNull()).limit(1).count() == 0:
-        raise InputError(f"no header line in {', '.join(paths)}")
-    df = read_csv_input(spark, paths, roles)
-    kept = check_roles(df.columns, roles)
-    bound, names = bind(df, Roles(roles.suite, roles.status, kept), ("file_id", "record_no"))
-    c = counters(bound, names)
-    log.info("rows read: %(input_rows)d, failing: %(failing_rows)d, messages in them: %(messages)d", c)
-    report = summarize(df, Roles(roles.suite, roles.status, kept), n, order=("file_id", "record_no"))
-    return write_report(report, output_dir)
+    records, rejected = read_csv_input(spark, paths, roles)
+    present = Roles(roles.suite, roles.status, tuple(c for c in roles.messages if c in records.columns))
+    counts = Observation()
+    report = summarize(records, present, n, order=("file_name", "record_no"), counts=counts)
+    path = write_report(report, output_dir)
+    log.info("rows read: %(input_rows)d, failing: %(failing_rows)d, messages in them: %(messages)d", counts.get)
+    log.info("records with more fields than their header: %d", rejected.count())
+    return path

@@ -33,6 +33,14 @@ def files(spark):
     return spark.createDataFrame(rows, "file_id long, file_name string, body string")
 
 
+
+def test_nothing_to_load(spark, sf0001, tmp_dir):
+    files = spark.read.parquet(f"{sf0001}/result_files.parquet")
+    files.limit(0).write.parquet(f"{tmp_dir}/result_files.parquet")
+    empty = csv_exports.csv_incremental_load(spark, tmp_dir)
+    assert empty.count() == 0 and empty.schema.names == csv_exports.csv_incremental_load(spark, sf0001).schema.names
+
+
 def test_records_and_fields_match_python_csv(spark, files):
     parsed = csv_exports.parsed_uploads(files).collect()
     for r in parsed:

@@ -117,3 +117,44 @@ def test_cli(spark, tmp_dir):
     assert code == 0
     _, rows = _read_report(os.path.join(out, "suite_error_summary"))
     assert len(rows[0]) == 16
+
+
+def test_each_file_is_checked_and_bound_by_itself(spark, tmp_dir, caplog):
+    one = _write(os.path.join(tmp_dir, "1.csv"), "TEST_SUITE,EXECUTION RESULT,FAILURE MESSAGE 1\nA,FAILED,disk 1 full\n")
+    two = _write(os.path.join(tmp_dir, "2.csv"), "FAILURE MESSAGE 2,EXECUTION RESULT,TEST_SUITE\ndisk 2 full,UNSTABLE,A\n")
+    with caplog.at_level("INFO", logger="failscope.report"):
+        out = run_report(spark, [two, one], os.path.join(tmp_dir, "out"))
+    assert _read_report(out)[1][1][:5] == ["A", "disk 1 full", "2", "1", "1"]
+    assert "rows read: 2, failing: 2, messages in them: 2" in caplog.text
+    lacking = _write(os.path.join(tmp_dir, "3.csv"), "TEST SUITE,EXECUTION RESULT,FAILURE MESSAGE 1\nA,FAILED,x\n")
+    with pytest.raises(InputError, match=r"3\.csv has no column named 'TEST_SUITE'"):
+        run_report(spark, [one, lacking], tmp_dir)
+    with pytest.raises(InputError, match=r"no header line in .*4\.csv"):
+        run_report(spark, [one, _write(os.path.join(tmp_dir, "4.csv"), "")], tmp_dir)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_dir, caplog):
+    """The first record of a signature is its example, however the file is dealt out."""
+    rows = "".join(f'S{n % 3},t,FAILED,"step {n}\nfailed",\n' for n in range(3000))
+    src = _write(os.path.join(tmp_dir, "large.csv"), ",".join(HEADER) + "\n" + rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        out = run_report(spark, src, os.path.join(tmp_dir, "out"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row[:3] for row in _read_report(out)[1][1:]] == [[f"S{n}", f"step {n}\nfailed", "1000"] for n in range(3)]
+
+
+def test_examples_follow_the_stored_order_by_default(spark, tmp_dir):
+    rows = [("A", "FAILED", f"step {n}", "x") for n in range(500)]
+    df = spark.createDataFrame(rows, "TEST_SUITE string, `EXECUTION RESULT` string, m string, row_no string")
+    df.coalesce(1).write.parquet(f"{tmp_dir}/table")
+    for table in (df, spark.read.parquet(f"{tmp_dir}/table")):
+        assert summarize(table, Roles(messages=("m",)), n=1).first()["Top 1 Error Message"] == "step 0"
+
+
+def test_counters_are_zero_without_records(spark, tmp_dir, caplog):
+    src = _write(os.path.join(tmp_dir, "h.csv"), ",".join(HEADER) + "\n")
+    with caplog.at_level("INFO", logger="failscope.report"):
+        run_report(spark, src, os.path.join(tmp_dir, "out"))
+    assert "rows read: 0, failing: 0, messages in them: 0" in caplog.text

@@ -104,7 +104,7 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(fail).alias("failing_rows"),
-        F.sum(n_messages).cast("long").alias("messages"),
+        F.coalesce(F.sum(n_messages), F.lit(0)).cast("long").alias("messages"),
     )
 
 

@@ -57,11 +57,14 @@ def failure_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Predict the triage category of held-out labels from their message text.
 
     Current labels of even execution ids train the model; those of odd ids
-    are predicted, and their categories are never seen in training.
+    are predicted, and their categories are never seen in training. Without labels to learn from
+    nothing is predicted.
     """
     cur = labelled_messages(spark, data_dir)
     train = cur.filter(F.col("execution_id") % 2 == 0)
     test = cur.filter(F.col("execution_id") % 2 == 1)
+    if train.isEmpty():
+        return spark.createDataFrame([], "label_id long, execution_id long, predicted string")
     model = category_pipeline().fit(train)
     indexer = model.stages[0]
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
@@ -130,6 +133,12 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumn("prior_share", share).withColumn("log_prior", F.log1p("prior_failures"))
 
 
+FLAKINESS_COLUMNS = (
+    "test_suite string, test_name string, failures long, flaky_failures long, "
+    "flaky_probability double, holdout_log_loss double, baseline_log_loss double"
+)
+
+
 def flakiness_model(spark: SparkSession, data_dir: str, holdout_share: float = 0.25) -> DataFrame:
     """Chance that each test's next failure is flaky rather than a real break.
 
@@ -138,13 +147,15 @@ def flakiness_model(spark: SparkSession, data_dir: str, holdout_share: float = 0
     that failure was flaky. ``holdout_log_loss`` and ``baseline_log_loss`` (a
     constant rate) measure a fit to the earlier failures on the latest
     ``holdout_share`` of them. The model that scores each test, with its full
-    history, is then fitted on all failures.
+    history, is then fitted on all failures. Without failures there is no test to score.
     Columns: test_suite, test_name, failures, flaky_failures,
     flaky_probability, holdout_log_loss, baseline_log_loss.
     """
     hist = _features(_failure_history(spark, data_dir))
     micros = F.unix_micros(F.col("started_at").cast("timestamp"))
     cutoff = hist.select(F.percentile_approx(micros, 1 - holdout_share)).first()[0]
+    if cutoff is None:
+        return spark.createDataFrame([], FLAKINESS_COLUMNS)
     cols = ["prior_share", "log_prior", "unstable", "attempt"]
     pipe = Pipeline(
         stages=[

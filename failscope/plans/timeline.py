@@ -208,8 +208,9 @@ def write_daily_reports(
     dynamic partition overwrite replaces their partitions and no other. Days
     are committed ``days_per_job`` at a time, so a stop loses at most the
     chunk in flight; after each chunk commits, its days are logged under
-    ``out/_done`` (a day without failures has no partition but is done too).
-    Returns the days written.
+    ``out/_done`` (a day without failures has no partition but is done too). A day that is redone
+    and has no failures any more keeps a single row without a suite in place of its old report;
+    ``read_daily_reports`` leaves it out. Returns the days written.
     """
     src = executions(spark, data_dir).withColumn("report_date", F.to_date("ingested_at"))
     done_log = f"{out.rstrip('/')}/_done"
@@ -228,6 +229,10 @@ def write_daily_reports(
         chunk = todo_days[start : start + days_per_job]
         rows = src.filter(F.col("report_date").isin(*chunk))
         report = suite_report(rows, keys=("report_date", SUITE), n=n, ordered=False)
+        if days is not None:
+            redone = spark.createDataFrame([(d,) for d in chunk], "report_date date")
+            without = redone.join(report.select("report_date"), "report_date", "left_anti")
+            report = report.unionByName(without, allowMissingColumns=True)
         (
             report.repartition("report_date")
             .write.mode("overwrite")
@@ -240,6 +245,11 @@ def write_daily_reports(
     return todo_days
 
 
+def read_daily_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The reports that ``write_daily_reports`` has written."""
+    return spark.read.parquet(out).filter(F.col(SUITE).isNotNull())
+
+
 def signature_regressions(
     spark: SparkSession, data_dir: str, days: int = 7, factor: float = 3.0, min_events: int = 5
 ) -> DataFrame:

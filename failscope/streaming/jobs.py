@@ -11,7 +11,8 @@ stop and restart neither loses nor double counts rows:
   event per (suite, signature) and appends the pairs not alerted before; the
   alerts already written are the set of seen pairs.
 * ``start_dedup_deliveries`` appends each execution the first time it is
-  delivered; the ids already written are the set of seen executions.
+  delivered, and again only if an earlier delivery of it arrives late; what is
+  already written is the set of seen executions.
 * ``start_hourly_failures`` counts hourly windows with a watermark and appends
   each window once it is final; rows later than the lateness bound are
   dropped.
@@ -231,12 +232,12 @@ def start_dedup_deliveries(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each execution once, with its first delivery.
+    """Append each execution with its first delivery; read the result with ``first_deliveries``.
 
-    Each micro-batch is reduced to the earliest delivery per id, and ids that earlier batches
-    wrote are left out. The ids already written are the job's only state, so a stop and restart
-    neither loses nor repeats an execution. A row that was written stays, even if a later batch
-    brings an older delivery.
+    Each micro-batch is reduced to the earliest delivery per id, and left out if an earlier batch
+    wrote that delivery or an older one. The ids and times already written are the job's only
+    state, so a stop and restart neither loses nor repeats an execution. An older delivery that
+    arrives late is appended as a correction.
     """
     rest = [c for c in EXECUTION_COLUMNS if c != "execution_id"]
 
@@ -244,7 +245,9 @@ def start_dedup_deliveries(
         first = df.groupBy("execution_id").agg(F.min_by(F.struct(*rest), F.col("ingested_at")).alias("_row"))
         seen = read_batches(spark, out, below=batch_id)
         if seen is not None:
-            first = first.join(seen.select("execution_id"), "execution_id", "left_anti")
+            known = seen.groupBy("execution_id").agg(F.min("ingested_at").alias("known"))
+            first = first.join(known, "execution_id", "left")
+            first = first.filter(F.col("known").isNull() | (F.col("_row.ingested_at") < F.col("known")))
         first.select("execution_id", "_row.*").write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
     stream = execution_stream(spark, data_dir, max_files_per_trigger).select(*EXECUTION_COLUMNS)
@@ -252,11 +255,18 @@ def start_dedup_deliveries(
     return _trigger(writer, available_now, interval).start()
 
 
+def first_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """One row per execution from the output of ``start_dedup_deliveries``: its oldest delivery."""
+    rest = F.struct(*[c for c in EXECUTION_COLUMNS if c != "execution_id"])
+    rows = read_batches(spark, out).groupBy("execution_id").agg(F.min_by(rest, F.col("ingested_at")).alias("_row"))
+    return rows.select("execution_id", "_row.*")
+
+
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """First deliveries kept by the streaming de-duplication job."""
     root = work_folder(spark, "stream_dedup_deliveries")
     _run(start_dedup_deliveries(spark, data_dir, f"{root}/out", f"{root}/checkpoint", available_now=True))
-    return read_batches(spark, f"{root}/out").select(*EXECUTION_COLUMNS)
+    return first_deliveries(spark, f"{root}/out")
 
 
 # --- watermarked hourly failures -------------------------------------------

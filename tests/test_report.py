@@ -7,6 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import brute
+from pyspark.sql import functions as F
+
 from failscope.operators.report import display_names, label_report, report_columns, suite_report
 from failscope.plans import catalog, core, merge, timeline
 from helpers import records
@@ -152,6 +154,18 @@ def test_daily_report_writer_resumes_and_redoes(spark, sf0001, tmp_dir):
     )
 
 
+def test_a_redone_day_without_failures_has_no_report(spark, sf0001, tmp_dir):
+    out, rows = f"{tmp_dir}/daily", spark.read.parquet(f"{sf0001}/test_executions.parquet")
+    day = timeline.write_daily_reports(spark, sf0001, out)[0]
+    before = timeline.read_daily_reports(spark, out)
+    others = before.filter(F.col("report_date") != day).count()
+    assert before.count() > others
+    rows.filter(F.to_date("ingested_at") != day).write.parquet(f"{tmp_dir}/data/test_executions.parquet")
+    timeline.write_daily_reports(spark, f"{tmp_dir}/data", out, days=[day])
+    after = timeline.read_daily_reports(spark, out)
+    assert (after.filter(F.col("report_date") == day).count(), after.count()) == (0, others)
+
+
 STATUS = st.sampled_from(["FAILED", "UNSTABLE", "PASSED", "failed", None])
 MESSAGE = st.sampled_from(
     [None, "", " ", "NA", "Timeout after 3 s", "timeout after 4 s", "Disk full", "DISK FULL", "x 10.0.0.1", "y"]

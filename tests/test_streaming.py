@@ -7,6 +7,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from failscope.plans import core, signatures
 from failscope.sources.tables import EXECUTION_COLUMNS
 from failscope.streaming import jobs
@@ -97,6 +99,16 @@ def test_dedup_restart(spark, landing, sf0001):
     assert rows_of(got) == rows_of(exp)
 
 
+def test_a_late_older_delivery_replaces_a_newer_one(spark, sf0001, tmp_dir):
+    row = spark.read.parquet(f"{sf0001}/test_executions.parquet").select(*EXECUTION_COLUMNS).limit(1)
+    query = {"spark": spark, "data_dir": f"{tmp_dir}/data", "out": f"{tmp_dir}/out", "checkpoint": f"{tmp_dir}/state"}
+    for n, time in enumerate(["2026-06-03", "2026-06-01", "2026-06-02"]):
+        delivery = row.withColumn("ingested_at", F.lit(time).cast("timestamp_ntz")).withColumn("attempt", F.lit(n))
+        delivery.write.parquet(f"{tmp_dir}/data/test_executions_{n}.parquet")
+        jobs._run(jobs.start_dedup_deliveries(**query, available_now=True))
+    assert [r["attempt"] for r in jobs.first_deliveries(spark, f"{tmp_dir}/out").collect()] == [1]
+
+
 def test_hourly_windows_are_final(spark, landing, sf0001):
     out = _two_runs(jobs.start_hourly_failures, spark, landing)
     got = {(r.window_start, r.test_suite): (r.executions, r.failing) for r in spark.read.parquet(out).collect()}

@@ -201,12 +201,12 @@ def _committed_batches(spark: SparkSession, path: str) -> list[int]:
 STORE_COLUMNS = "file_id long, record_no long, " + "".join(f"{c} string, " for c, _ in csv_text.EXPORT_COLUMNS) + "file_name string"
 
 
-def read_loaded(spark: SparkSession, root: str) -> DataFrame:
-    """The executions store: rows of committed batches only, none if nothing was loaded."""
+def read_loaded(spark: SparkSession, root: str) -> DataFrame | None:
+    """The executions store: rows of committed batches only; None before the first batch."""
     root = root.rstrip("/")
     batches = _committed_batches(spark, f"{root}/loaded")
     paths = [f"{root}/rows/batch={b}" for b in sorted(batches)]
-    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], STORE_COLUMNS)
+    return spark.read.parquet(*paths) if paths else None
 
 
 def csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,4 +222,5 @@ def csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     mid = span.select(F.col("lo") + (F.col("hi") - F.col("lo")) / 2).scalar()
     load_new_exports(spark, files.filter(F.col("uploaded_at") <= mid), root)
     load_new_exports(spark, files, root)
-    return read_loaded(spark, root)
+    loaded = read_loaded(spark, root)
+    return spark.createDataFrame([], STORE_COLUMNS) if loaded is None else loaded

@@ -55,20 +55,16 @@ def executions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_deliveries(raw_executions(spark, data_dir).select(*EXECUTION_COLUMNS))
 
 
-def upsert_executions(spark: SparkSession, target: str, batch: DataFrame) -> int:
+def upsert_executions(spark: SparkSession, target: str, batch: DataFrame, buckets: int = 64) -> int:
     """Merge a batch of deliveries into the execution table at ``target``.
 
-    The merged table is published as a new snapshot version; an older
-    delivery never replaces a newer one, and re-running a batch publishes the
-    same rows again. Returns the published version.
+    The table is kept in ``buckets`` parts by a hash of the execution id, and only the parts that
+    hold executions of the batch are written again; size them at about a gigabyte each.
+    ``snapshots.read_latest`` reads the table. An older delivery never replaces a newer one, and
+    re-running a batch publishes the same rows again. Returns the version that holds the result.
     """
-    current = snapshots.read_latest(spark, target)
-    merged = batch.select(*EXECUTION_COLUMNS)
-    if current is not None:
-        merged = current.select(*EXECUTION_COLUMNS).unionByName(merged)
-    version = (snapshots.latest_version(spark, target) or 0) + 1
-    snapshots.publish(latest_deliveries(merged), target, version)
-    return version
+    new = latest_deliveries(batch.select(*EXECUTION_COLUMNS))
+    return snapshots.merge_buckets(spark, target, new, ["execution_id"], latest_deliveries, buckets)
 
 
 def suite_error_report_curated(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

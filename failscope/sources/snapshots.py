@@ -6,13 +6,23 @@ so a job stopped half-way leaves no partial version that readers could see,
 and re-running the same version overwrites only that version's own folder.
 Paths go through Hadoop's FileSystem API, so any store Spark can write to
 works.
+
+A version holds either the whole table (``publish``) or new contents of some
+of its buckets (``merge_buckets``, ``publish_buckets``). Rows are dealt to
+buckets by a hash of key columns, and a bucket that a version leaves out keeps
+the files of an older one. Publishing the whole table again folds the versions
+before it into one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PREFIX = "v="
+BUCKET = "_bucket"
 
 
 def _fs(spark: SparkSession, root: str):
@@ -53,10 +63,82 @@ def publish(df: DataFrame, root: str, version: int) -> str:
 
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The latest committed version, or None (or an empty frame of ``schema``)."""
-    v = latest_version(spark, root)
-    if v is None:
+    folders = current_folders(spark, root)
+    if not folders:
         return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(version_path(root, v))
+    return spark.read.parquet(*folders.values())
+
+
+def current_folders(spark: SparkSession, root: str, below: int | None = None) -> dict[str | None, str]:
+    """The folder with the current rows of each bucket, as of the last version (before ``below``).
+
+    A table stored whole has one folder, under None.
+    """
+    newest = {}
+    for version in reversed(committed_versions(spark, root)):
+        if below is not None and version >= below:
+            continue
+        path = version_path(root, version)
+        names = list_names(spark, path)
+        if any(name.startswith("part-") for name in names):
+            return newest or {None: path}
+        for name in names:
+            if name.startswith(f"{BUCKET}="):
+                newest.setdefault(name.split("=", 1)[1], f"{path}/{name}")
+    return newest
+
+
+def publish_buckets(df: DataFrame, root: str, version: int, keys: Sequence[str], count: int) -> str:
+    """Write ``df`` as the new contents of the buckets its rows fall into, and return the path.
+
+    Rows are dealt out by bucket before they are written, so that a bucket gets few files;
+    adaptive execution splits a large one.
+    """
+    path = version_path(root, version)
+    dealt = df.withColumn(BUCKET, _bucket(keys, count)).hint("rebalance", F.col(BUCKET))
+    writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(BUCKET).parquet(path)
+    return path
+
+
+def merge_buckets(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    count: int,
+    version: int | None = None,
+) -> int:
+    """Merge ``batch`` into the table at ``root``, rewriting only the buckets of its rows.
+
+    ``combine`` takes the stored and the new rows of these buckets together and returns the rows
+    to keep; rows that it compares must agree in ``keys``. ``count`` is the number of buckets of
+    a new table; an existing one keeps its own, and a table stored whole is rewritten in buckets
+    once. ``version`` is the number to publish, the next one by default: publishing a number
+    again starts from the versions before it. ``batch`` is read twice and must not change in
+    between. Returns the version that holds the result; a batch without rows adds none.
+    """
+    stored = current_folders(spark, root, below=version)
+    last = max((v for v in committed_versions(spark, root) if version is None or v < version), default=0)
+    version = version or last + 1
+    in_buckets = bool(stored) and None not in stored
+    if in_buckets:
+        count = int(next(iter(stored)).split("-")[0])
+    touched = {row[0] for row in batch.select(_bucket(keys, count)).distinct().collect()}
+    if not touched:
+        if not stored:
+            publish(batch, root, version)
+        return last or version
+    old = [path for bucket, path in stored.items() if bucket in touched or not in_buckets]
+    rows = spark.read.parquet(*old).select(*batch.columns).unionByName(batch) if old else batch
+    publish_buckets(combine(rows), root, version, keys, count)
+    return version
+
+
+def _bucket(keys: Sequence[str], count: int):
+    """Name of a row's bucket: the number of buckets and its own number."""
+    return F.concat(F.lit(f"{count}-"), F.pmod(F.hash(*keys), F.lit(count)).cast("string"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

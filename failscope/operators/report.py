@@ -130,6 +130,8 @@ def report_counts(
     messages: Sequence[str] = DEFAULT_MESSAGES,
     status: str = "execution_result",
     spread_input: bool = True,
+    example_key: bool = False,
+    null_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Signature counts plus one totals row per group, from a single aggregation.
 
@@ -140,9 +142,13 @@ def report_counts(
     ``unstable_tests``) and its total signature events (``events``). The
     masking therefore runs once per message even though the report needs both
     per-signature and per-group figures.
+
+    With ``example_key`` the counts carry what picked the example message, so that
+    counts of separate inputs can be added up. Groups with a null key are
+    dropped, except for keys named in ``null_keys``.
     """
     carry = list(dict.fromkeys([*keys, *order, status]))
-    rows = row_signatures(_non_null(executions, keys), carry, messages, status, spread_input)
+    rows = row_signatures(_non_null(executions, [k for k in keys if k not in null_keys]), carry, messages, status, spread_input)
     distinct = distinct_messages()
     marker = F.struct(
         F.lit(None).cast("int").alias("message_position"),
@@ -171,6 +177,7 @@ def report_counts(
         F.sum("is_failed").alias("failed_tests"),
         F.sum("is_unstable").alias("unstable_tests"),
         F.min_by("message_raw", rank_key).alias("example_message"),
+        *([F.min(rank_key).alias("example_key")] if example_key else []),
     )
 
 

@@ -5,8 +5,9 @@ Every job reads the executions table as a file stream, keeps its progress
 stop and restart neither loses nor double counts rows:
 
 * ``start_signature_counts`` and ``start_suite_report`` keep their counts in
-  Spark's state store (a streaming aggregation) and publish the current table
-  after each micro-batch as a new snapshot version.
+  Spark's state store (a streaming aggregation). Each micro-batch hands on only
+  the counts that it changed, and a new snapshot version holds only the buckets
+  of the suites concerned.
 * ``start_new_signature_alerts`` pre-aggregates each micro-batch to the first
   event per (suite, signature) and appends the pairs not alerted before; the
   alerts already written are the set of seen pairs.
@@ -39,6 +40,9 @@ from failscope.sources.tables import EXECUTION_COLUMNS, null_tokens
 
 SUITE = "test_suite"
 
+# Published counts and reports are kept in this many buckets of suites.
+SUITE_BUCKETS = 64
+
 
 def execution_stream(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
@@ -90,6 +94,26 @@ def _trigger(writer, available_now: bool, interval: str | None):
 # --- signature counts -----------------------------------------------------
 
 
+def newest_counts(rows: DataFrame) -> DataFrame:
+    """One row per (suite, signature): the newest of its counts.
+
+    Every execution that changes a count adds one to its failed or unstable tests, so the newest
+    row has the most of both.
+    """
+    rest = F.struct(*[c for c in rows.columns if c not in (SUITE, "signature")])
+    tests = F.col("failed_tests") + F.col("unstable_tests")
+    return rows.groupBy(SUITE, "signature").agg(F.max_by(rest, tests).alias("_row")).select(SUITE, "signature", "_row.*")
+
+
+def publish_changes(spark: SparkSession, changed: DataFrame, out: str, version: int) -> bool:
+    """Merge the counts that a micro-batch changed into the table at ``out``; False if there are none."""
+    kept = changed.persist()
+    try:
+        return snapshots.merge_buckets(spark, out, kept, [SUITE], newest_counts, SUITE_BUCKETS, version) == version
+    finally:
+        kept.unpersist()
+
+
 def signature_count_table(stream: DataFrame) -> DataFrame:
     """Running per (suite, signature) counts of a stream of executions."""
     ev = signature_events(null_tokens(stream), keep=[SUITE, "execution_result"])
@@ -113,13 +137,13 @@ def start_signature_counts(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-suite signature counts current; each batch publishes a snapshot at ``out``."""
+    """Keep per-suite signature counts current at ``out``; each batch writes the suites that it changed."""
     counts = signature_count_table(execution_stream(spark, data_dir, max_files_per_trigger))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        snapshots.publish(df, out, batch_id + 1)
+        publish_changes(spark, df, out, batch_id + 1)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(publish), available_now, interval).start()
 
 
@@ -143,19 +167,25 @@ def start_suite_report(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the wide top-N suite report; each batch replaces the published report.
+    """Maintain the wide top-N suite report at ``out``; each batch ranks only the suites that it changed.
 
     The state store holds the per (suite, signature) counts, the example keys
-    and the per-suite totals (``report_counts``); each batch pivots the
-    current counts into the wide report.
+    and the per-suite totals (``report_counts``). Counts that a batch changed are
+    merged into the table at ``out``/_counts, and the buckets of suites written
+    there are pivoted into the same buckets of the report.
     """
+    current = f"{out.rstrip('/')}/_counts"
     stream = null_tokens(execution_stream(spark, data_dir, max_files_per_trigger))
     counts = report_counts(stream, (SUITE,), ("ingested_at", "execution_id"))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        snapshots.publish(pivot_report(df, (SUITE,), n), out, batch_id + 1)
+        version = batch_id + 1
+        if publish_changes(spark, df, current, version):
+            written = spark.read.parquet(snapshots.version_path(current, version))
+            report = pivot_report(written.drop(snapshots.BUCKET), (SUITE,), n)
+            snapshots.publish_buckets(report, out, version, [SUITE], SUITE_BUCKETS)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(publish), available_now, interval).start()
 
 
@@ -163,8 +193,9 @@ def stream_suite_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     """The suite error report as the streaming job publishes it after the whole table."""
     root = work_folder(spark, "stream_suite_report")
     _run(start_suite_report(spark, data_dir, f"{root}/out", f"{root}/checkpoint", n, available_now=True))
-    report = snapshots.read_latest(spark, f"{root}/out")
     cols = [SUITE, *report_columns(n)]
+    types = ["string" if c == SUITE or c.endswith("_message") else "long" for c in cols]
+    report = snapshots.read_latest(spark, f"{root}/out", ", ".join(f"{c} {t}" for c, t in zip(cols, types)))
     return report.select(*cols).orderBy(F.col("top1_events").desc(), F.col(SUITE).asc())
 
 

@@ -72,6 +72,32 @@ def test_suite_report_restart(spark, landing, sf0001):
     assert rows_of(got) == rows_of(core.suite_error_report(spark, sf0001))
 
 
+def test_only_changed_suites_are_ranked_again(spark, sf0001, tmp_dir):
+    from failscope.sources import snapshots
+
+    table = spark.read.parquet(f"{sf0001}/test_executions.parquet")
+    suite = core.suite_error_report(spark, sf0001).first()["test_suite"]
+    query = {"spark": spark, "data_dir": f"{tmp_dir}/data", "out": f"{tmp_dir}/out", "checkpoint": f"{tmp_dir}/state"}
+    written = []
+    for n, rows in enumerate([table, table.filter(F.col("test_suite") == suite), table.filter("execution_result = 'PASSED'")]):
+        rows.write.parquet(f"{tmp_dir}/data/test_executions_{n}.parquet")
+        jobs._run(jobs.start_suite_report(**query, available_now=True))
+        written.append(snapshots.current_folders(spark, f"{tmp_dir}/out"))
+    assert sum(written[0][b] != written[1][b] for b in written[0]) == 1
+    assert written[1] == written[2]
+    spark.read.parquet(f"{tmp_dir}/data/*").write.parquet(f"{tmp_dir}/all/test_executions.parquet")
+    got = snapshots.read_latest(spark, f"{tmp_dir}/out")
+    assert rows_of(got) == rows_of(core.suite_error_report(spark, f"{tmp_dir}/all"))
+
+
+def test_suite_report_of_an_empty_stream(spark, sf0001, tmp_dir):
+    spark.read.parquet(f"{sf0001}/test_executions.parquet").limit(0).write.parquet(f"{tmp_dir}/test_executions.parquet")
+    report = jobs.stream_suite_report(spark, tmp_dir)
+    assert report.count() == 0
+    assert report.columns == core.suite_error_report(spark, tmp_dir).columns
+    assert jobs.stream_signature_counts(spark, tmp_dir).count() == 0
+
+
 def test_alerts_restart(spark, landing, sf0001):
     out = _two_runs(jobs.start_new_signature_alerts, spark, landing)
     got = jobs.read_batches(spark, out)

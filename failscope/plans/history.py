@@ -7,7 +7,8 @@ reads no execution. Counts of days add up exactly: events and tests are sums,
 and the example message is the one with the least (position, landing time, id).
 
 The store holds one ``landing_date=`` partition per day. Its size grows with the
-number of different signatures a day, not with the number of executions.
+number of different signatures a day, not with the number of executions. A row without a suite
+holds the number of deliveries of its day, whether or not any of them failed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failscope.functions.text import FAILING_STATUSES
-from failscope.operators.report import order_report, pivot_report, report_counts
+from failscope.operators.report import order_report, pivot_report, report_counts, top_signatures
 from failscope.session import work_folder
 from failscope.sources import snapshots
 from failscope.sources.tables import null_tokens, raw_executions
@@ -27,6 +28,7 @@ from failscope.sources.tables import null_tokens, raw_executions
 SUITE = "test_suite"
 DAY = "landing_date"
 ORDER = ("ingested_at", "execution_id")
+WEEK = 7
 
 
 def update_counts(
@@ -55,10 +57,12 @@ def update_counts(
     failures = rows.filter(F.col("execution_result").isin(*FAILING_STATUSES))
     by_day = null_tokens(failures).withColumn(DAY, F.to_date(landed))
     counts = report_counts(by_day, (DAY, SUITE), ORDER, example_key=True, null_keys=(DAY,))
-    # A row without a suite stands for each partition that may have lost its last failure, as its
-    # old counts would stay otherwise.
+    # A row stands for each partition that may have lost its last delivery, as its old counts
+    # would stay otherwise.
     recounted = [(day,) for day in days] if days is not None else [(None,)]
-    counts = counts.unionByName(spark.createDataFrame(recounted, f"{DAY} date"), allowMissingColumns=True)
+    delivered = rows.groupBy(F.to_date(landed).alias(DAY)).agg(F.count("*").alias("events"))
+    for extra in (delivered, spark.createDataFrame(recounted, f"{DAY} date")):
+        counts = counts.unionByName(extra, allowMissingColumns=True)
     writer = counts.hint("rebalance", F.col(DAY)).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(store)
     if days is not None:
@@ -85,6 +89,12 @@ def stored_counts(
     return counts
 
 
+def landing_days(spark: SparkSession, store: str) -> DataFrame:
+    """The days on which deliveries landed, as the store knows them: one column ``report_date``."""
+    delivered = F.col(SUITE).isNull() & (F.col("events") > 0) & F.col(DAY).isNotNull()
+    return spark.read.parquet(store).filter(delivered).select(F.col(DAY).alias("report_date"))
+
+
 def report_of_counts(counts: DataFrame, keys: Sequence[str] = (SUITE,), n: int = 5) -> DataFrame:
     """The suite error report of stored counts, added up over all days of the same ``keys``."""
     total = counts.groupBy(*keys, "signature").agg(
@@ -110,3 +120,60 @@ def weekly_suite_reports(spark: SparkSession, data_dir: str, n: int = 5) -> Data
     update_counts(spark, raw_executions(spark, data_dir), store)
     weeks = stored_counts(spark, store).filter(F.col(DAY).isNotNull())
     return report_of_counts(weeks.withColumn("week", F.to_date(F.date_trunc("week", DAY))), ("week", SUITE), n)
+
+
+def error_movement(counts: DataFrame, dates: DataFrame, n: int = 5) -> DataFrame:
+    """The top ``n`` signatures of each suite in the week up to each of ``dates``, and in the week before.
+
+    ``counts`` are daily counts and must cover the two weeks up to each ``report_date``. Messages
+    are long, so the sums over weeks carry only the key of the example; the text is taken from
+    its day in the end. A signature's rank in the week before is the number of signatures that
+    were ahead of it, which needs no order over all signatures of a suite.
+    """
+    daily = counts.filter(F.col("signature").isNotNull() & F.col(DAY).isNotNull())
+    in_week = F.date_diff("report_date", DAY) < WEEK
+
+    def total(column: str, when: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0))
+
+    group = ("report_date", SUITE)
+    reached = F.explode(F.sequence(F.col(DAY), F.date_add(DAY, 2 * WEEK - 1))).alias("report_date")
+    weeks = (
+        daily.drop("example_message")
+        .select("*", reached)
+        .join(dates, "report_date")
+        .groupBy(*group, "signature")
+        .agg(
+            *[total(c, in_week).alias(c) for c in ("events", "failed_tests", "unstable_tests")],
+            total("events", ~in_week).alias("previous_events"),
+            F.min(F.when(in_week, F.col("example_key"))).alias("example_key"),
+        )
+    )
+    top = top_signatures(weeks.filter("events > 0"), group, n)
+    before = weeks.filter("previous_events > 0").select(
+        *group, F.col("signature").alias("other"), F.col("previous_events").alias("other_events")
+    )
+    ahead = (F.col("other_events") > F.col("previous_events")) | (
+        (F.col("other_events") == F.col("previous_events")) & (F.col("other") <= F.col("signature"))
+    )
+    ranks = top.select(*group, "signature", "previous_events").join(before, list(group)).filter(ahead)
+    known = F.col("previous_events") > 0
+    ranks = ranks.filter(known).groupBy(*group, "signature").agg(F.count("*").cast("int").alias("previous_rank"))
+    examples = daily.select(DAY, SUITE, "signature", "example_message")
+    return (
+        top.withColumn(DAY, F.to_date("example_key.ingested_at"))
+        .join(examples, [DAY, SUITE, "signature"])
+        .join(ranks, [*group, "signature"], "left")
+        .select(*group, "rank", "signature", "events", "failed_tests", "unstable_tests", "example_message",
+                "previous_events", "previous_rank")
+    )
+
+
+def weekly_error_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each suite's top errors moved, for the seven days up to every day with deliveries.
+
+    Masks each landing day once; the figures of a day never change through later deliveries.
+    """
+    store = work_folder(spark, "weekly_error_movement")
+    update_counts(spark, raw_executions(spark, data_dir), store)
+    return error_movement(stored_counts(spark, store), landing_days(spark, store))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+import brute
 from failscope.operators.report import suite_report
 from failscope.plans import core, history
 from failscope.sources.tables import executions, raw_executions
-from helpers import rows_of
+from helpers import records, rows_of, sort_key
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
@@ -60,3 +62,50 @@ def test_history_of_an_empty_table(spark, sf0001, tmp_dir):
     raw_executions(spark, sf0001).limit(0).write.parquet(f"{tmp_dir}/test_executions.parquet")
     assert history.suite_report_from_history(spark, tmp_dir).count() == 0
     assert history.weekly_suite_reports(spark, tmp_dir).count() == 0
+    assert history.weekly_error_movement(spark, tmp_dir).count() == 0
+
+
+def _movement(data_dir, until=None):
+    """The expected top errors of the week up to each landing day, counted from the executions."""
+    cleaned = ("test_suite", "execution_result", "failure_message_1", "failure_message_2")
+    rows = [r | {c: brute.clean(r[c]) for c in cleaned} for r in records(data_dir, "test_executions")]
+    rows = [r for r in rows if until is None or r["ingested_at"].date() <= until]
+    by_suite = defaultdict(list)
+    for r, sig, position, raw in brute.events(rows):
+        if r["test_suite"] is not None:
+            key = position, r["ingested_at"], r["execution_id"], raw
+            by_suite[r["test_suite"]].append((r["ingested_at"].date(), sig, r["execution_result"], key))
+    expected = []
+    for date in {r["ingested_at"].date() for r in rows}:
+        for suite, events in by_suite.items():
+            weeks = defaultdict(list), defaultdict(list)
+            for day, sig, status, key in events:
+                if 0 <= (date - day).days < 14:
+                    weeks[(date - day).days // 7][sig].append((status, key))
+            now, before = (sorted(week, key=lambda s: (-len(week[s]), s)) for week in weeks)
+            for rank, sig in enumerate(now[:5], start=1):
+                found = weeks[0][sig]
+                failed = sum(status == "FAILED" for status, _ in found)
+                expected.append((date, suite, rank, sig, len(found), failed, len(found) - failed,
+                                 min(key for _, key in found)[3], len(weeks[1].get(sig, ())),
+                                 before.index(sig) + 1 if sig in before else None))
+    return sorted(expected, key=sort_key)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_weekly_error_movement(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert rows_of(history.weekly_error_movement(spark, data_dir)) == _movement(data_dir)
+
+
+def test_error_movement_day_by_day(spark, sf0001, tmp_dir):
+    raw, until = raw_executions(spark, sf0001), datetime.date(2026, 6, 12)
+    landed = F.to_date("ingested_at")
+    history.update_counts(spark, raw.filter(landed <= F.lit(until)), tmp_dir)
+    counts, dates = history.stored_counts(spark, tmp_dir), history.landing_days(spark, tmp_dir)
+    assert rows_of(history.error_movement(counts, dates)) == _movement(sf0001, until)
+    # Only rows of the last day on are there to be read; counting a day twice changes nothing.
+    history.update_counts(spark, raw.filter(landed >= F.lit(until)), tmp_dir)
+    history.update_counts(spark, raw, tmp_dir, days=[until])
+    counts, dates = history.stored_counts(spark, tmp_dir), history.landing_days(spark, tmp_dir)
+    assert rows_of(history.error_movement(counts, dates)) == _movement(sf0001)

@@ -136,6 +136,18 @@ def merge_buckets(
     return version
 
 
+def written_buckets(spark: SparkSession, root: str, version: int) -> tuple[DataFrame, int] | None:
+    """The rows of the buckets that ``version`` wrote, and how many buckets the table has.
+
+    None for a version that holds the whole table.
+    """
+    path = version_path(root, version)
+    buckets = [name for name in list_names(spark, path) if name.startswith(f"{BUCKET}=")]
+    if not buckets:
+        return None
+    return spark.read.parquet(path).drop(BUCKET), int(buckets[0].split("=", 1)[1].split("-")[0])
+
+
 def _bucket(keys: Sequence[str], count: int):
     """Name of a row's bucket: the number of buckets and its own number."""
     return F.concat(F.lit(f"{count}-"), F.pmod(F.hash(*keys), F.lit(count)).cast("string"))

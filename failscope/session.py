@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,3 +43,22 @@ def work_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """
     base = f"{checkpoint_root(spark)}/failscope/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` to a new work folder and return it from there.
+
+    Spark removes the shuffle files of this write when it ends. Nothing reads them again, and they
+    would otherwise stay on the executors' disks for as long as the driver's memory suffices.
+    """
+    spark = table.sparkSession
+    path, before = work_folder(spark, name), spark.conf.get(CLEANUP_KEY, None)
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        table.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_KEY)
+        else:
+            spark.conf.set(CLEANUP_KEY, before)
+    return spark.read.schema(table.schema).parquet(path)

@@ -11,6 +11,7 @@ from failscope.functions.text import is_failing, message_value
 from failscope.operators.messages import signature_events
 from failscope.plans.labels import signature_votes
 from failscope.plans.merge import latest_deliveries
+from failscope.session import ensure_checkpoint_dir
 from failscope.sources.tables import executions, null_tokens, raw_executions, read_table
 
 SUITE = "test_suite"
@@ -114,8 +115,10 @@ def mask_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is a signature with a hole at one word (``pattern``, ``position`` from 1) that several
     signatures fill differently, from ``low_word`` to ``high_word``.
     """
+    ensure_checkpoint_dir(spark)
     shown = signature_events(executions(spark, data_dir, failing_only=True), keep=())
-    return differing_words(shown.groupBy("signature").agg(F.count("*").alias("events")))
+    # Stored, since the signatures are read three times and masking is what takes long.
+    return differing_words(shown.groupBy("signature").agg(F.count("*").alias("events")).checkpoint())
 
 
 def differing_words(counts: DataFrame) -> DataFrame:

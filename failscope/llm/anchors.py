@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failscope.session import work_folder
+from failscope.session import stored
 
 BASE = 0xD6E8FEB86659FD93
 INVERSE = pow(BASE, -1, 1 << 64)
 BLOCK = 1 << 15  # windows looked at together; their hashes fit a processor's cache
 PLACE = np.uint64((1 << 17) - 1)  # low bits of a hash that give way to its place in the block
-MARKED_SQL = "id long, version long, text string, anchors array<long>, inside array<struct<first:long,count:long>>"
+MARKED_SQL = "id long, version long, anchors array<long>, inside array<struct<first:long,count:long>>"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -151,10 +151,10 @@ def together(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[
 def mark_documents(
     docs: DataFrame, codes: Callable[[str | None], np.ndarray], window: int, size: int, name: str
 ) -> DataFrame:
-    """A stored copy of `docs` (id, version, text) with what each text says by itself.
+    """What each text of `docs` (id, version, text) says by itself, stored: (id, version, anchors, inside).
 
     `anchors` are its distinct anchors, `inside` stretches (first, count) of windows that also
-    start earlier in the same text.
+    start earlier in the same text. Texts are not copied.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,13 +170,9 @@ def mark_documents(
                 lists([len(part) for part in anchors[1:]], pa.array(np.concatenate(anchors).view(np.int64))),
                 lists([len(part) for part, _ in inside[1:]], structs(first=first, count=count)),
             ]
-            yield pa.record_batch([*batch.columns, *marks], names=[*batch.schema.names, "anchors", "inside"])
+            yield pa.record_batch([*batch.columns[:2], *marks], names=["id", "version", "anchors", "inside"])
 
-    spark = docs.sparkSession
-    path = work_folder(spark, name)
-    marked = docs.select("id", "version", "text").mapInArrow(mark, MARKED_SQL)
-    marked.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(MARKED_SQL).parquet(path)
+    return stored(docs.select("id", "version", "text").mapInArrow(mark, MARKED_SQL), name)
 
 
 def shared_anchors(marked: DataFrame) -> DataFrame:
@@ -192,10 +188,17 @@ def shared_anchors(marked: DataFrame) -> DataFrame:
     return anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
 
 
-def with_runs(marked: DataFrame, found: DataFrame) -> DataFrame:
-    """Every marked text with the stretches of windows found for it: (id, text, inside, runs)."""
-    runs = found.groupBy("id", "version").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    return marked.join(runs, ["id", "version"], "left").select("id", "text", "inside", "runs")
+def with_runs(docs: DataFrame, marked: DataFrame, found: DataFrame) -> DataFrame:
+    """Every text of `docs` with all stretches of repeated windows in it: (id, text, runs).
+
+    They are those `found` in earlier documents (id, version, first, count) and those that the
+    marks name inside of the text itself.
+    """
+    inside = marked.select("id", "version", F.inline("inside"))
+    runs = stored(found, "repeated_stretches").unionByName(inside).groupBy("id", "version").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
+    runs = runs.withColumnsRenamed({"id": "found_id", "version": "found_version"})
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("version") == F.col("found_version"))
+    return docs.join(runs, same, "left").select("id", "text", "runs")
 
 
 def stretches(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -206,10 +209,9 @@ def stretches(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return zip(np.split(first, cuts), np.split(count, cuts))
 
 
-def covered(size: int, window: int, *found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def covered(size: int, window: int, first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Which places of a sequence lie in windows of the stretches (first, count)."""
     edges = np.zeros(size + 1, np.int64)
-    for first, count in found:
-        np.add.at(edges, first, 1)
-        np.add.at(edges, first + count + window - 1, -1)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, first + count + window - 1, -1)
     return np.cumsum(edges[:-1]) > 0

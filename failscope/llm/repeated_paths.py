@@ -27,7 +27,7 @@ from failscope.llm.anchors import (
     together,
     with_runs,
 )
-from failscope.session import work_folder
+from failscope.session import stored
 
 EDGE_WORDS = 8
 KNOWN_WORDS = 500_000
@@ -74,34 +74,33 @@ def _steps(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                 )
 
 
-def repeated_windows(marked: DataFrame, window: int) -> DataFrame:
+def repeated_windows(texts: DataFrame, marked: DataFrame, window: int) -> DataFrame:
     """Windows that start in an earlier document too, as stretches: (id, version, first, count).
 
-    `marked` comes from `mark_documents`; a smaller id is earlier, and the version tells
+    `marked` comes from `mark_documents` over `texts`; a smaller id is earlier, and the version tells
     different texts of one id apart. Equal steps are merged before their windows are compared,
-    each with its earliest document.
+    each with its earliest document, and only that one needs the comparison.
     """
-    spark = marked.sparkSession
-    path = work_folder(spark, "repeated_paths")
-    marked.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
-        lambda batches: together(_steps(batches, window)), STEPS_SQL
-    ).write.option("compression", "zstd").parquet(path)
-    steps = spark.read.schema(STEPS_SQL).parquet(path)
-    edges = steps.groupBy("anchor").agg(
-        (F.min("span") != F.max("span")).alias("branches"), F.min("id").alias("source")
+    takers = texts.join(shared_anchors(marked), "id").select("id", "version", "text", "shared")
+    steps = stored(
+        takers.mapInArrow(lambda batches: together(_steps(batches, window)), STEPS_SQL), "repeated_paths"
     )
     places = steps.select("anchor", "span", "id", "version", "first", "count")
-    compact = places.join(edges.filter("not branches"), "anchor").filter("id > source")
-    # Around a branching edge, every window has a source of its own.
-    merged = steps.groupBy("anchor", "span", "windows").agg(F.min("id").alias("source"))
-    branching = merged.join(edges.filter("branches").select("anchor"), "anchor").select(
-        "anchor", "span", "source", F.posexplode("windows").alias("at", "window")
-    )
-    earliest = branching.groupBy("anchor", "window").agg(F.min("source").alias("source"))
-    sources = branching.drop("source").join(earliest, ["anchor", "window"]).drop("window")
-    single = places.join(sources, ["anchor", "span"]).filter("id > source")
+    # A path that an earlier document took as a whole is settled as one row.
+    taken = steps.groupBy("anchor", "span").agg(F.min("id").alias("source"), F.max("id").alias("last"))
+    taken = taken.filter("source < last").drop("last")
+    whole = places.join(taken, ["anchor", "span"]).filter("id > source")
+    # Where an edge branches, the first document of each path may share windows with the others.
+    branching = steps.groupBy("anchor").agg(F.min("span").alias("low"), F.max("span").alias("high"))
+    branching = branching.filter("low < high").select("anchor")
+    paths = steps.groupBy("anchor", "span", "windows").agg(F.min("id").alias("source")).join(branching, "anchor")
+    windows = paths.select("anchor", "span", "source", F.posexplode("windows").alias("at", "window"))
+    earliest = windows.groupBy("anchor", "window").agg(F.min("source").alias("earliest"), F.max("source").alias("last"))
+    earliest = earliest.filter("earliest < last").drop("last")
+    later = windows.join(earliest, ["anchor", "window"]).filter("source > earliest")
+    single = places.join(later.select("anchor", "span", "source", "at"), ["anchor", "span"]).filter("id = source")
     place = (F.col("first") + F.col("at")).alias("first")
-    return compact.select("id", "version", "first", "count").unionByName(
+    return whole.select("id", "version", "first", "count").unionByName(
         single.select("id", "version", place, F.lit(1).cast("long").alias("count"))
     )
 
@@ -109,10 +108,10 @@ def repeated_windows(marked: DataFrame, window: int) -> DataFrame:
 def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        ids, texts, inside, runs = batch.columns
-        for doc_id, text, own, others in zip(ids.to_pylist(), texts.to_pylist(), stretches(inside), stretches(runs)):
+        ids, texts, runs = batch.columns
+        for doc_id, text, found in zip(ids.to_pylist(), texts.to_pylist(), stretches(runs)):
             words = (text or "").encode().split()
-            removed = covered(len(words), window, own, others)
+            removed = covered(len(words), window, *found)
             kept = b" ".join(word for word, gone in zip(words, removed.tolist()) if not gone)
             rows.append((doc_id, len(words), int(removed.sum()), kept.decode()))
         yield pa.record_batch(
@@ -137,6 +136,6 @@ def remove_repeated_passages(
         F.col(id).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text")
     )
     marked = mark_documents(texts, word_codes, window, EDGE_WORDS, "passage_marks")
-    return with_runs(marked, repeated_windows(marked, window)).mapInArrow(
+    return with_runs(texts, marked, repeated_windows(texts, marked, window)).mapInArrow(
         lambda batches: _keep(batches, window), "id long, n_words long, n_removed long, kept string"
     )

@@ -27,7 +27,7 @@ from failscope.llm.anchors import (
     together,
     with_runs,
 )
-from failscope.session import work_folder
+from failscope.session import stored
 
 ANCHOR_BYTES = 24
 ARRAY_BYTES = 1_000_000  # bytes of pieces in one suffix array, more only for a larger group
@@ -249,21 +249,14 @@ def _split(pieces: DataFrame, window: int, cell: int) -> DataFrame:
     return cut.withColumn("span", F.xxhash64("piece", "place")).selectExpr(*pieces.columns)
 
 
-def anchored_pieces(marked: DataFrame, window: int) -> DataFrame:
+def anchored_pieces(texts: DataFrame, marked: DataFrame, window: int) -> DataFrame:
     """The stored bytes around shared anchors, in groups (`anchor`) that hold all equal windows.
 
     A phrase with very many different surroundings would make a group that grows with the
     corpus. Groups of more than GROUP_BYTES of different pieces are split until they are smaller.
     """
-    spark = marked.sparkSession
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        path = work_folder(spark, name)
-        table.write.option("compression", "zstd").parquet(path)
-        return spark.read.schema(table.schema).parquet(path)
-
     pieces = stored(
-        marked.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
+        texts.join(shared_anchors(marked), "id").select("id", "version", "text", "shared").mapInArrow(
             lambda batches: together(_pieces(batches, window)), PIECES_SQL
         ),
         "suffix_pieces",
@@ -282,14 +275,14 @@ def anchored_pieces(marked: DataFrame, window: int) -> DataFrame:
     return pieces
 
 
-def repeated_strings(marked: DataFrame, window: int) -> DataFrame:
+def repeated_strings(texts: DataFrame, marked: DataFrame, window: int) -> DataFrame:
     """Windows of bytes that start in an earlier document too, as stretches: (id, version, first, count).
 
-    `marked` comes from `mark_documents`; the version tells different texts of one id apart.
+    `marked` comes from `mark_documents` over `texts`; the version tells different texts of one id apart.
     Equal pieces are merged before they are sorted, each with its earliest document, so a
     passage in very many documents is sorted once.
     """
-    pieces = anchored_pieces(marked, window)
+    pieces = anchored_pieces(texts, marked, window)
     distinct = pieces.groupBy("anchor", "span", "count", "piece").agg(F.min("id").alias("source"))
     ordered = distinct.select("anchor", "span", "source", "count", "piece").repartition("anchor")
     sources = ordered.sortWithinPartitions("anchor").mapInArrow(
@@ -304,10 +297,10 @@ def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
         rows = []
-        ids, texts, inside, runs = batch.columns
-        for doc_id, text, own, others in zip(ids.to_pylist(), texts.to_pylist(), stretches(inside), stretches(runs)):
+        ids, texts, runs = batch.columns
+        for doc_id, text, found in zip(ids.to_pylist(), texts.to_pylist(), stretches(runs)):
             raw = np.frombuffer((text or "").encode(), np.uint8)
-            removed = covered(len(raw), window, own, others)
+            removed = covered(len(raw), window, *found)
             spans = np.count_nonzero(np.diff(removed, prepend=False) & removed)
             rows.append((doc_id, len(raw), int(removed.sum()), int(spans), raw[~removed].tobytes()))
         yield pa.record_batch(
@@ -330,6 +323,6 @@ def remove_repeated_strings(docs: DataFrame, window: int = 100, id: str = "doc_i
         F.col(id).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text")
     )
     marked = mark_documents(texts, byte_codes, window, ANCHOR_BYTES, "string_marks")
-    return with_runs(marked, repeated_strings(marked, window)).mapInArrow(
+    return with_runs(texts, marked, repeated_strings(texts, marked, window)).mapInArrow(
         lambda batches: _keep(batches, window), "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -126,5 +126,5 @@ def test_a_phrase_with_many_surroundings_makes_no_large_group(spark, monkeypatch
     rows = [(i, 0, letters(120) + phrase + letters(120)) for i in range(300)]
     docs = spark.createDataFrame(rows, "id long, version long, text string")
     marked = mark_documents(docs, byte_codes, 100, ANCHOR_BYTES, "string_marks")
-    groups = anchored_pieces(marked, 100).select("anchor", "piece").distinct().groupBy("anchor")
+    groups = anchored_pieces(docs, marked, 100).select("anchor", "piece").distinct().groupBy("anchor")
     assert groups.agg(F.sum(F.length("piece")).alias("bytes")).agg(F.max("bytes")).first()[0] <= 3000

@@ -185,7 +185,8 @@ def shared_anchors(marked: DataFrame) -> DataFrame:
     anchors = marked.filter("id is not null").select("id", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = shared.filter("first < last").select("anchor")
-    return anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
+    found = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
+    return stored(found, "shared_anchors")
 
 
 def with_runs(docs: DataFrame, marked: DataFrame, found: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def repeated_windows(texts: DataFrame, marked: DataFrame, window: int) -> DataFr
     earliest = windows.groupBy("anchor", "window").agg(F.min("source").alias("earliest"), F.max("source").alias("last"))
     earliest = earliest.filter("earliest < last").drop("last")
     later = windows.join(earliest, ["anchor", "window"]).filter("source > earliest")
-    single = places.join(later.select("anchor", "span", "source", "at"), ["anchor", "span"]).filter("id = source")
+    later = stored(later.select("anchor", "span", "source", "at"), "repeated_windows")
+    single = places.join(later, ["anchor", "span"]).filter("id = source")
     place = (F.col("first") + F.col("at")).alias("first")
     return whole.select("id", "version", "first", "count").unionByName(
         single.select("id", "version", place, F.lit(1).cast("long").alias("count"))

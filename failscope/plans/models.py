@@ -25,9 +25,14 @@ from pyspark.sql import functions as F
 from failscope.functions.text import is_failing
 from failscope.plans.labels import labelled_messages
 from failscope.plans.merge import latest_deliveries
+from failscope.session import stored
 from failscope.sources.tables import executions
 
 SUITE = "test_suite"
+# Messages stay behind: they are most of a row, and no feature needs them.
+HISTORY_COLUMNS = (
+    "execution_id", "ingested_at", "run_id", SUITE, "test_name", "execution_result", "attempt", "started_at"
+)
 
 
 def category_pipeline(num_features: int = 1 << 16) -> Pipeline:
@@ -78,7 +83,7 @@ def _failure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A failure is flaky when the same test passed in the same CI run. History
     features only look at the test's earlier failures (by start time).
     """
-    df = latest_deliveries(executions(spark, data_dir))
+    df = latest_deliveries(executions(spark, data_dir).select(*HISTORY_COLUMNS))
     df = df.filter(F.col(SUITE).isNotNull() & F.col("test_name").isNotNull())
     passed = (
         df.filter((F.col("execution_result") == "PASSED") & F.col("run_id").isNotNull())
@@ -151,7 +156,8 @@ def flakiness_model(spark: SparkSession, data_dir: str, holdout_share: float = 0
     Columns: test_suite, test_name, failures, flaky_failures,
     flaky_probability, holdout_log_loss, baseline_log_loss.
     """
-    hist = _features(_failure_history(spark, data_dir))
+    # Stored, since both fits and the figures below read it again and again.
+    hist = stored(_features(_failure_history(spark, data_dir)), "failure_history")
     micros = F.unix_micros(F.col("started_at").cast("timestamp"))
     cutoff = hist.select(F.percentile_approx(micros, 1 - holdout_share)).first()[0]
     if cutoff is None:
@@ -168,8 +174,8 @@ def flakiness_model(spark: SparkSession, data_dir: str, holdout_share: float = 0
     model = pipe.fit(train)
     p = F.greatest(F.least(vector_to_array("probability")[1], F.lit(1 - 1e-9)), F.lit(1e-9))
     loss = -(F.col("flaky") * F.log(p) + (1 - F.col("flaky")) * F.log(1 - p))
-    rate = train.select(F.avg("flaky")).scalar()
-    base_p = F.greatest(F.least(rate, F.lit(1 - 1e-9)), F.lit(1e-9))
+    rate = train.select(F.avg("flaky")).first()[0]
+    base_p = F.greatest(F.least(F.lit(rate), F.lit(1 - 1e-9)), F.lit(1e-9))
     base_loss = -(F.col("flaky") * F.log(base_p) + (1 - F.col("flaky")) * F.log(1 - base_p))
     quality = model.transform(hold).agg(
         F.avg(loss).alias("holdout_log_loss"), F.avg(base_loss).alias("baseline_log_loss")

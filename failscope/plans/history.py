@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failscope.functions.text import FAILING_STATUSES
-from failscope.operators.report import order_report, pivot_report, report_counts, top_signatures
-from failscope.session import work_folder
+from failscope.operators.numbering import number_texts
+from failscope.operators.report import order_report, pivot_report, rank_within, report_counts
+from failscope.session import stored, work_folder
 from failscope.sources import snapshots
 from failscope.sources.tables import null_tokens, raw_executions
 
@@ -126,11 +127,14 @@ def error_movement(counts: DataFrame, dates: DataFrame, n: int = 5) -> DataFrame
     """The top ``n`` signatures of each suite in the week up to each of ``dates``, and in the week before.
 
     ``counts`` are daily counts and must cover the two weeks up to each ``report_date``. Messages
-    are long, so the sums over weeks carry only the key of the example; the text is taken from
-    its day in the end. A signature's rank in the week before is the number of signatures that
-    were ahead of it, which needs no order over all signatures of a suite.
+    and signatures are long, so the sums over weeks carry numbers that order as the signatures do;
+    the example is sought and the texts are taken only for the top ones. A signature's rank in the
+    week before is the number of signatures that were ahead of it, which needs no order over all
+    signatures of a suite.
     """
     daily = counts.filter(F.col("signature").isNotNull() & F.col(DAY).isNotNull())
+    texts = number_texts(daily.select(F.col("signature").alias("text")))
+    daily = stored(daily.join(texts.withColumnRenamed("text", "signature"), "signature"), "numbered_counts")
     in_week = F.date_diff("report_date", DAY) < WEEK
 
     def total(column: str, when: F.Column) -> F.Column:
@@ -138,34 +142,35 @@ def error_movement(counts: DataFrame, dates: DataFrame, n: int = 5) -> DataFrame
 
     group = ("report_date", SUITE)
     reached = F.explode(F.sequence(F.col(DAY), F.date_add(DAY, 2 * WEEK - 1))).alias("report_date")
+    sums = ("events", "failed_tests", "unstable_tests")
     weeks = (
-        daily.drop("example_message")
-        .select("*", reached)
-        .join(dates, "report_date")
-        .groupBy(*group, "signature")
-        .agg(
-            *[total(c, in_week).alias(c) for c in ("events", "failed_tests", "unstable_tests")],
-            total("events", ~in_week).alias("previous_events"),
-            F.min(F.when(in_week, F.col("example_key"))).alias("example_key"),
-        )
+        daily.select(SUITE, "number", DAY, *sums, reached)
+        .join(F.broadcast(dates), "report_date")
+        .groupBy(*group, "number")
+        .agg(*[total(c, in_week).alias(c) for c in sums], total("events", ~in_week).alias("previous_events"))
     )
-    top = top_signatures(weeks.filter("events > 0"), group, n)
+    ranked = F.row_number().over(rank_within(group, tie="number")).cast("int")
+    top = weeks.filter("events > 0").withColumn("rank", ranked).filter(F.col("rank") <= n)
+    top = stored(top, "top_of_weeks")
     before = weeks.filter("previous_events > 0").select(
-        *group, F.col("signature").alias("other"), F.col("previous_events").alias("other_events")
+        *group, F.col("number").alias("other"), F.col("previous_events").alias("other_events")
     )
     ahead = (F.col("other_events") > F.col("previous_events")) | (
-        (F.col("other_events") == F.col("previous_events")) & (F.col("other") <= F.col("signature"))
+        (F.col("other_events") == F.col("previous_events")) & (F.col("other") <= F.col("number"))
     )
-    ranks = top.select(*group, "signature", "previous_events").join(before, list(group)).filter(ahead)
-    known = F.col("previous_events") > 0
-    ranks = ranks.filter(known).groupBy(*group, "signature").agg(F.count("*").cast("int").alias("previous_rank"))
-    examples = daily.select(DAY, SUITE, "signature", "example_message")
+    # The few top rows are looked up, and a suite's many signatures pass by them unsorted.
+    known = top.filter("previous_events > 0").select(*group, "number", "previous_events")
+    ranks = before.join(known.hint("shuffle_hash"), list(group)).filter(ahead)
+    ranks = ranks.groupBy(*group, "number").agg(F.count("*").cast("int").alias("previous_rank"))
+    shown = top.select(*group, "number", F.explode(F.sequence(F.date_sub("report_date", WEEK - 1), "report_date")).alias(DAY))
+    of_day = [DAY, SUITE, "number"]
+    keys = shown.join(daily.select(*of_day, "example_key"), of_day).groupBy(*group, "number")
+    first = keys.agg(F.min("example_key").alias("example_key")).withColumn(DAY, F.to_date("example_key.ingested_at"))
     return (
-        top.withColumn(DAY, F.to_date("example_key.ingested_at"))
-        .join(examples, [DAY, SUITE, "signature"])
-        .join(ranks, [*group, "signature"], "left")
-        .select(*group, "rank", "signature", "events", "failed_tests", "unstable_tests", "example_message",
-                "previous_events", "previous_rank")
+        top.join(first.drop("example_key"), [*group, "number"])
+        .join(daily.select(*of_day, "signature", "example_message"), of_day)
+        .join(ranks, [*group, "number"], "left")
+        .select(*group, "rank", "signature", *sums, "example_message", "previous_events", "previous_rank")
     )
 
 

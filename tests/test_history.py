@@ -109,3 +109,10 @@ def test_error_movement_day_by_day(spark, sf0001, tmp_dir):
     history.update_counts(spark, raw, tmp_dir, days=[until])
     counts, dates = history.stored_counts(spark, tmp_dir), history.landing_days(spark, tmp_dir)
     assert rows_of(history.error_movement(counts, dates)) == _movement(sf0001)
+
+
+def test_signatures_of_the_week_before_are_not_sorted(spark, odd, tmp_dir):
+    history.update_counts(spark, raw_executions(spark, odd), tmp_dir)
+    movement = history.error_movement(history.stored_counts(spark, tmp_dir), history.landing_days(spark, tmp_dir))
+    plan = movement._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin [report_date" in plan

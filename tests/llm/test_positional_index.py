@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
+
 from failscope.llm import positional_index, queries
 from failscope.llm.positional_index import index_documents, search_index
 
@@ -68,3 +70,20 @@ def test_proximity_and_empty_tables(spark, empty_corpus):
     assert [(r["items"], r["near_items"]) for r in found] == [(["q"], []), ([], ["q"]), ([], []), ([], []), ([], [])]
     assert search_index(index_documents(docs.limit(0)), items).count() == 0
     assert {len(r["items"]) for r in search_index(index_documents(docs), items.limit(0)).collect()} == {0}
+
+
+def test_segments_of_a_batch_are_read_one_at_a_time():
+    rows = [{"doc_ids": [i], "terms": [b"word"] * 3} for i in range(4)]
+    batch = pa.RecordBatch.from_pylist(rows)
+    read = []
+
+    class Watched:
+        num_rows = batch.num_rows
+
+        def slice(self, row, length):
+            read.append((row, length))
+            return batch.slice(row, length)
+
+    segments = positional_index._segments([Watched()])
+    assert next(segments) == rows[0] and read == [(0, 1)]
+    assert list(segments) == rows[1:]

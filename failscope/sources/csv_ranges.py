@@ -13,6 +13,7 @@ Records are the same as those of ``csv_text``, which parses files held in a colu
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -34,6 +35,9 @@ _FIELDS = rf'(?:(?:"{_QUOTED}"[^,]*+|[^",][^,]*+)?,)*+'
 OPENS = rf'\A{_FIELDS}"{_QUOTED}\z'
 STAYS_OPEN = rf'\A{_QUOTED}(?:\z|"[^,]*+,{_FIELDS}"{_QUOTED}\z)'
 
+TASK_LINES = 200_000
+BLOCK_RECORDS = 1_000
+
 REPORT_SQL = (
     "file string, start long, header string, header_line string, texts long, "
     "cases array<struct<open:boolean,last:long,records:long,after:long>>"
@@ -232,11 +236,15 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """CSV files whose ranges are settled: each file's header, or null if it has none."""
+    """CSV files whose ranges are settled: each file's header, or null if it has none.
+
+    ``lines`` counts the lines of all files that aren't empty, so there are no more records than that.
+    """
 
     paths: tuple[str, ...]
     headers: dict[str, tuple[str, ...] | None]
     starts: dict[tuple[str, int], _Start]
+    lines: int
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
@@ -266,7 +274,7 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
     layouts = {names: n for n, names in enumerate(sorted(set(headers.values()) - {None}))}
     for (file, _), start in starts.items():
         start.layout = layouts.get(headers[file], -1)
-    return CsvFiles(tuple(paths), headers, starts)
+    return CsvFiles(tuple(paths), headers, starts, sum(row["texts"] for own in reports.values() for row in own))
 
 
 def _by_layout(values: Sequence[int]) -> Column:
@@ -280,6 +288,9 @@ def load_records(spark: SparkSession, files: CsvFiles, columns: Sequence[str]) -
     header has it, null where the header lacks it. Missing trailing fields, empty fields and
     missing-value words are null. Rejected, for more fields than the header: ``file_name``,
     ``record_no`` and ``fields``. Records count from 1 in each file, rejected ones included.
+
+    Kept records are dealt out evenly, at most about ``TASK_LINES`` to a task: stored records are
+    so much smaller than their texts that tasks cut by file size would hold ever more of them.
     """
     path = work_folder(spark, "csv_records")
     layouts = sorted(set(files.headers.values()) - {None}) or [()]
@@ -307,7 +318,8 @@ def load_records(spark: SparkSession, files: CsvFiles, columns: Sequence[str]) -
 
     with _same_ranges(spark):
         found = _lines(spark, files.paths).mapInArrow(lambda batches: _records(batches, starts.value), RECORD_SQL)
-        split(found.filter("record_no > 0")).write.partitionBy("kind").parquet(path)
+        # One folder for all kinds: a folder for each would make every task sort its records by kind.
+        split(found.filter("record_no > 0")).write.parquet(path)
     schema = (
         "file_name string, start long, layout int, record_no long, record string, "
         "cells array<string>, fields array<string>, kind string"
@@ -320,7 +332,10 @@ def load_records(spark: SparkSession, files: CsvFiles, columns: Sequence[str]) -
         whole = parts.agg(F.array_join(F.transform(in_order, lambda part: part["record"]), "\n").alias("record"))
         rows = rows.unionByName(split(whole.withColumns({"cut": F.lit(False), "start": F.lit(0).cast("long")})))
     kept = [F.col("cells")[n].alias(name) for n, name in enumerate(columns)]
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(files.lines / TASK_LINES))
+    # Neighbours stay together, since they often tell of the same errors.
+    block = F.floor(F.col("record_no") / BLOCK_RECORDS)
     return (
-        rows.filter("kind = 'kept'").select("file_name", "record_no", *kept),
+        rows.filter("kind = 'kept'").select("file_name", "record_no", *kept).repartition(tasks, "file_name", block),
         rows.filter("kind = 'rejected'").select("file_name", "record_no", "fields"),
     )

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from failscope.sources import csv_ranges, csv_text
 from failscope.sources.csv_ranges import load_records, open_after, scan_files
@@ -93,3 +94,14 @@ def test_the_setting_for_ranges_is_restored(spark):
     with csv_ranges._same_ranges(spark):
         assert spark.conf.get(key)
     assert spark.conf.get(key, None) is None
+
+
+def test_a_task_gets_a_bounded_share_of_the_kept_records(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(csv_ranges, "TASK_LINES", 50)
+    monkeypatch.setattr(csv_ranges, "BLOCK_RECORDS", 5)
+    with open(f"{tmp_dir}/long.csv", "w", encoding="utf-8") as file:
+        file.write("A,C\n" + "".join(f"{n},text\n" for n in range(1000)))
+    kept, _ = load_records(spark, scan_files(spark, [f"{tmp_dir}/long.csv"]), ["A", "C"])
+    shares = kept.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(share["count"] for share in shares) == 1000
+    assert max(share["count"] for share in shares) <= 150

@@ -94,11 +94,12 @@ def update_issues(spark: SparkSession, store: str, deliveries: DataFrame, bucket
     )
     common = ("execution_id", "ingested_at", "started_at", "test_name")
     shows = newer.select(SUITE, F.explode("signatures").alias("signature"), *common, F.lit(True).alias("shows"))
-    replaced = newer.select(
-        F.col(f"known_{SUITE}").alias(SUITE), F.explode("known_signatures").alias("signature"), *common, F.lit(False).alias("shows")
-    )
+    # What an execution shows again isn't replaced, so the batch has one row for each error of an execution.
+    again = F.when(F.col(SUITE) == F.col(f"known_{SUITE}"), F.col("signatures")).otherwise(F.array().cast("array<string>"))
+    gone = F.explode(F.array_except("known_signatures", again)).alias("signature")
+    replaced = newer.select(F.col(f"known_{SUITE}").alias(SUITE), gone, *common, F.lit(False).alias("shows"))
     version = snapshots.merge_buckets(
-        spark, f"{store}/events", shows.unionByName(replaced), ERROR, _latest_word, buckets
+        spark, f"{store}/events", shows.unionByName(replaced), ERROR, _latest_word, buckets, combined=True
     )
     written = snapshots.written_buckets(spark, f"{store}/events", version)
     if written:
@@ -109,7 +110,7 @@ def update_issues(spark: SparkSession, store: str, deliveries: DataFrame, bucket
     latest = deliveries.select(F.max("started_at").alias("latest")).unionByName(clock).agg(F.max("latest").alias("latest"))
     snapshots.publish(latest, f"{store}/clock", (snapshots.latest_version(spark, f"{store}/clock") or 0) + 1)
     shown = batch.select("execution_id", "ingested_at", SUITE, "signatures")
-    snapshots.merge_buckets(spark, f"{store}/shown", shown, ["execution_id"], latest_deliveries, buckets)
+    snapshots.merge_buckets(spark, f"{store}/shown", shown, ["execution_id"], latest_deliveries, buckets, combined=True)
 
 
 def issue_register(spark: SparkSession, store: str) -> DataFrame:

@@ -64,7 +64,7 @@ def upsert_executions(spark: SparkSession, target: str, batch: DataFrame, bucket
     re-running a batch publishes the same rows again. Returns the version that holds the result.
     """
     new = latest_deliveries(batch.select(*EXECUTION_COLUMNS))
-    return snapshots.merge_buckets(spark, target, new, ["execution_id"], latest_deliveries, buckets)
+    return snapshots.merge_buckets(spark, target, new, ["execution_id"], latest_deliveries, buckets, combined=True)
 
 
 def suite_error_report_curated(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

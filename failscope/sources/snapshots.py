@@ -65,7 +65,8 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
     """The latest committed version, or None (or an empty frame of ``schema``)."""
     folders = current_folders(spark, root)
     if not folders:
-        return spark.createDataFrame([], schema) if schema is not None else None
+        # The limit tells Spark that there are no rows, so that joins with them cost nothing.
+        return spark.createDataFrame([], schema).limit(0) if schema is not None else None
     return spark.read.parquet(*folders.values())
 
 
@@ -109,6 +110,7 @@ def merge_buckets(
     combine: Callable[[DataFrame], DataFrame],
     count: int,
     version: int | None = None,
+    combined: bool = False,
 ) -> int:
     """Merge ``batch`` into the table at ``root``, rewriting only the buckets of its rows.
 
@@ -117,7 +119,8 @@ def merge_buckets(
     a new table; an existing one keeps its own, and a table stored whole is rewritten in buckets
     once. ``version`` is the number to publish, the next one by default: publishing a number
     again starts from the versions before it. ``batch`` is read twice and must not change in
-    between. Returns the version that holds the result; a batch without rows adds none.
+    between. ``combined`` says that ``combine`` would leave the batch alone as it is, so it is only
+    called where there are stored rows. Returns the version that holds the result; a batch without rows adds none.
     """
     stored = current_folders(spark, root, below=version)
     last = max((v for v in committed_versions(spark, root) if version is None or v < version), default=0)
@@ -132,7 +135,7 @@ def merge_buckets(
         return last or version
     old = [path for bucket, path in stored.items() if bucket in touched or not in_buckets]
     rows = spark.read.parquet(*old).select(*batch.columns).unionByName(batch) if old else batch
-    publish_buckets(combine(rows), root, version, keys, count)
+    publish_buckets(combine(rows) if old or not combined else rows, root, version, keys, count)
     return version
 
 

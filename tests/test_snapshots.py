@@ -65,3 +65,24 @@ def test_upserts_write_the_buckets_of_their_executions(spark, sf0001, tmp_dir):
     after = snapshots.current_folders(spark, tmp_dir)
     assert sum(before[b] != after[b] for b in before) == 1
     assert rows_of(snapshots.read_latest(spark, tmp_dir)) == rows_of(merge.executions_upsert(spark, sf0001))
+
+
+def test_a_missing_table_costs_a_join_nothing(spark, tmp_dir):
+    missing = snapshots.read_latest(spark, f"{tmp_dir}/missing", "id long, n long")
+    joined = spark.range(3).join(missing, "id", "left")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(joined) == [(0, None), (1, None), (2, None)]
+
+
+def test_new_buckets_take_a_combined_batch_as_it_is(spark, tmp_dir):
+    asked = []
+
+    def total(rows):
+        asked.append(rows)
+        return _total(rows)
+
+    for n in (1, 2):
+        batch = spark.createDataFrame([("a", n)], "k string, n long")
+        snapshots.merge_buckets(spark, tmp_dir, batch, ["k"], total, 8, combined=True)
+        assert len(asked) == n - 1
+    assert rows_of(snapshots.read_latest(spark, tmp_dir)) == [("a", 3)]

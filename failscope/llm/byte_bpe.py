@@ -30,7 +30,7 @@ WORD_PIECE = re.compile(f"[{SPACES}]+[^{SPACES}]+")
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-REMEMBERED_CHARACTERS = 4_000_000
+REMEMBERED_CHARACTERS = 8_000_000
 GROUP_CHARACTERS = 1_000_000
 ENCODED_TOGETHER = 5_000  # pieces; the tokenizer returns far more than their ids
 
@@ -117,8 +117,9 @@ class _Codec:
         known = self.known
         distinct = set().union(*group)
         if self.remembered > REMEMBERED_CHARACTERS:
-            known.clear()
-            self.remembered = 0
+            # Pieces of these texts that were seen before are frequent ones, and will come again.
+            known = self.known = {piece: known[piece] for piece in distinct.intersection(known)}
+            self.remembered = sum(map(len, known))
         unseen = list(distinct.difference(known))
         self.remembered += sum(map(len, unseen))
         for at in range(0, len(unseen), ENCODED_TOGETHER):

@@ -7,6 +7,7 @@ quarter of the cost of an array column, and hashes and checksums apply to it dir
 from __future__ import annotations
 
 import base64
+import codecs
 import json
 import os
 import re
@@ -30,6 +31,9 @@ WORD_PIECE = re.compile(f"[{SPACES}]+[^{SPACES}]+")
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# Latin letters with a space before them or none, and ASCII marks after them. SPLIT_PATTERN makes
+# one match of the letters with their space, and starts another at the marks.
+LETTERS_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
 REMEMBERED_CHARACTERS = 8_000_000
 GROUP_CHARACTERS = 1_000_000
 ENCODED_TOGETHER = 5_000  # pieces; the tokenizer returns far more than their ids
@@ -83,6 +87,15 @@ def tokenizer_from_ranks(lines: bytes, pattern: str = SPLIT_PATTERN) -> str:
     return tokenizer.to_str()
 
 
+def _splits_letters(definition: dict) -> bool:
+    """Whether a tokenizer splits plain text by SPLIT_PATTERN, and does nothing else to it before its model."""
+    first = definition["pre_tokenizer"] or {}
+    first = first.get("pretokenizers", [first])[0]
+    usual = first.get("use_regex") or first.get("pattern") == {"Regex": SPLIT_PATTERN}
+    plain = all(token["special"] for token in definition.get("added_tokens", ()))
+    return bool(usual and plain and not first.get("add_prefix_space") and not definition["normalizer"])
+
+
 class _Codec:
     """One tokenizer in one Python worker, with the pieces it has encoded lately."""
 
@@ -92,10 +105,13 @@ class _Codec:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.spelling = "".join(byte_characters())
         self.known: dict[str, bytes] = {}
         self.remembered = 0  # characters in `known`
         values = {character: byte for byte, character in enumerate(byte_characters())}
         parsed = json.loads(definition)
+        self.splits_letters = _splits_letters(parsed)
         special = {t["id"]: t["content"].encode() for t in parsed.get("added_tokens", ())}
         vocabulary = {i: bytes(map(values.__getitem__, t)) for t, i in parsed["model"]["vocab"].items() if i not in special}
         self.bytes_of = vocabulary | special
@@ -122,6 +138,8 @@ class _Codec:
             self.remembered = sum(map(len, known))
         unseen = list(distinct.difference(known))
         self.remembered += sum(map(len, unseen))
+        if self.splits_letters:
+            unseen = self._encode_letters(unseen)
         for at in range(0, len(unseen), ENCODED_TOGETHER):
             pieces = unseen[at : at + ENCODED_TOGETHER]
             words = [piece for piece in pieces if WORD_PIECE.fullmatch(piece)]
@@ -131,6 +149,30 @@ class _Codec:
             known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(others, encoded))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in group]
 
+    def _encode_letters(self, unseen: list[str]) -> list[str]:
+        """Make pieces of letters and marks known, and return the others.
+
+        Letters are one match of the split pattern, so the tokenizer's model takes them as they
+        are. They are encoded once for all the marks that follow them.
+        """
+        known, others, matches = self.known, [], []
+        for piece in unseen:
+            if match := LETTERS_AND_MARKS.fullmatch(piece):
+                matches.append((piece, *match.groups()))
+            else:
+                others.append(piece)
+        words = list({word for _, word, _ in matches if word not in known})
+        marks = list({mark for _, _, mark in matches})
+        encoded = self.tokenizer.encode_batch_fast(marks, add_special_tokens=False)
+        after = {mark: array("I", e.ids).tobytes() for mark, e in zip(marks, encoded)}
+        spelled = codecs.charmap_decode("\n".join(words).encode(), "strict", self.spelling)[0]
+        tokenize = self.model.tokenize
+        ids = [array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled.split(self.spelling[10])]
+        before = dict(zip(words, ids))
+        for piece, word, mark in matches:
+            known[piece] = (before.get(word) or known[word]) + after[mark]
+        return others
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Packed ids of word pieces, encoded as one text and cut where each piece's bytes end."""
         [encoded] = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
